@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflux.operators import approx, reports
-from tradeflux.sources import tables
+from tradeflux.plans import compaction, ingest, jobs
+from tradeflux.session import scratch_folder
+from tradeflux.sinks import text_reports
+from tradeflux.sources import feed, tables
 
 SAMPLE_COUNTRY = "Valdoria"
 SAMPLE_YEAR = 2010
@@ -128,3 +131,147 @@ def approx_distinct_codes_by_country(spark: SparkSession, folder: str) -> DataFr
     records = tables.read_trade_records(spark, tables.table_path(folder, "trade_records"))
     codes = records.select(F.col("country_or_area").alias("country"), "comm_code")
     return approx.approx_distinct_codes_by_country(codes)
+
+
+# --- validated reading of delivered files -----------------------------------
+
+
+def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_feed_lines(spark, tables.table_path(folder, "trade_feed_lines"))
+
+
+def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.read_transactions(_feed_lines(spark, folder))
+
+
+def read_transactions_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.read_transactions_lenient(_feed_lines(spark, folder))
+
+
+def feed_file_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_file_header_check(_feed_lines(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "quarantine")
+    return ingest.write_quarantine(feed.quarantine_bad_lines(_feed_lines(spark, folder)), target)
+
+
+# --- text reports -----------------------------------------------------------
+
+
+def write_key_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "category-counts")
+    lines = text_reports.key_value_lines(reports.count_by_category(_tx(spark, folder)), "category", "n_transactions")
+    text_reports.write_lines(lines, target)
+    return text_reports.read_report(spark, target)
+
+
+def write_extremes_pair_report(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "extremes-pair")
+    pair = reports.extremes_for_country_year(_tx(spark, folder), SAMPLE_COUNTRY, SAMPLE_YEAR)
+    text_reports.write_lines(text_reports.extremes_pair_lines(pair), target)
+    return text_reports.read_report(spark, target)
+
+
+def write_year_country_extremes_report(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "year-country-extremes")
+    extremes = reports.extremes_by_year_country(_tx(spark, folder))
+    text_reports.write_lines(text_reports.year_country_extremes_lines(extremes), target)
+    return text_reports.read_report(spark, target)
+
+
+def write_report_multi_file(spark: SparkSession, folder: str, num_files: int = 4) -> DataFrame:
+    target = scratch_folder(spark, "year-country-extremes-parts")
+    extremes = reports.extremes_by_year_country(_tx(spark, folder))
+    text_reports.write_lines(text_reports.year_country_extremes_lines(extremes), target, num_files=num_files)
+    return text_reports.read_report(spark, target)
+
+
+def compact_report_output(spark: SparkSession, folder: str, num_files: int = 4) -> DataFrame:
+    root = scratch_folder(spark, "compact-report")
+    extremes = reports.extremes_by_year_country(_tx(spark, folder))
+    text_reports.write_lines(text_reports.year_country_extremes_lines(extremes), f"{root}/parts", num_files=num_files)
+    return compaction.compact_folder(spark, f"{root}/parts", f"{root}/compacted")
+
+
+# --- compaction of many-part text folders ------------------------------------
+
+
+def _text_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_text_parts(spark, tables.table_path(folder, "text_parts"))
+
+
+def compact_text_parts(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "compacted")
+    return compaction.compact_text_parts(spark, _text_parts(spark, folder), target)
+
+
+def compact_text_parts_with_separator(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "compacted-separated")
+    return compaction.compact_text_parts(
+        spark, _text_parts(spark, folder), target, separator=compaction.DEFAULT_SEPARATOR
+    )
+
+
+# --- end-to-end report jobs over delivered files -----------------------------
+
+
+def _report_job(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    target = scratch_folder(spark, report.replace("_", "-"))
+    return jobs.run_report(
+        spark, report, tables.table_path(folder, "trade_feed_lines"), target,
+        country=SAMPLE_COUNTRY, year=SAMPLE_YEAR, flow=SAMPLE_FLOW,
+    )
+
+
+def country_count_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "country_count")
+
+
+def year_count_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "year_count")
+
+
+def category_count_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "category_count")
+
+
+def flow_count_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "flow_count")
+
+
+def country_mean_by_year_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "country_mean_by_year")
+
+
+def country_year_extremes_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "country_year_extremes")
+
+
+def country_export_mean_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "country_export_mean")
+
+
+def year_country_extremes_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, "year_country_extremes")
+
+
+def all_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "all-reports")
+    return jobs.run_all_reports(
+        spark, tables.table_path(folder, "trade_feed_lines"), target, SAMPLE_COUNTRY, SAMPLE_YEAR, SAMPLE_FLOW
+    )
+
+
+# --- loading delivered files into tables --------------------------------------
+
+
+def ingest_feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_folder(spark, "ingested")
+    return ingest.ingest_to_table(_feed_lines(spark, folder), root)
+
+
+def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_folder(spark, "incremental")
+    return ingest.ingest_incrementally(_feed_lines(spark, folder), root)
