@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflux.operators import approx, reports
-from tradeflux.plans import compaction, ingest, jobs
+from tradeflux.plans import archived, compaction, ingest, jobs
 from tradeflux.session import scratch_folder
 from tradeflux.sinks import text_reports
-from tradeflux.sources import feed, tables
+from tradeflux.sources import archives, feed, tables
 
 SAMPLE_COUNTRY = "Valdoria"
 SAMPLE_YEAR = 2010
@@ -275,3 +275,39 @@ def ingest_feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "incremental")
     return ingest.ingest_incrementally(_feed_lines(spark, folder), root)
+
+
+# --- archived deliveries -----------------------------------------------------
+
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_archives(spark, tables.table_path(folder, "trade_archives"))
+
+
+def read_zip_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.read_zip_entries(_archives(spark, folder))
+
+
+def read_tar_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.read_tar_entries(_archives(spark, folder))
+
+
+def archive_member_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_member_manifest(_archives(spark, folder))
+
+
+def archive_unsafe_names(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_unsafe_names(_archives(spark, folder))
+
+
+def corrupt_archive_report(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.unreadable_archives(_archives(spark, folder))
+
+
+def archived_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return archived.archived_transactions(_archives(spark, folder))
+
+
+def archived_feed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "archived-year-counts")
+    return archived.archived_year_report(spark, _archives(spark, folder), target)
