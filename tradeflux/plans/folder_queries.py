@@ -21,6 +21,8 @@ from tradeflux.plans import archived, compaction, ingest, jobs
 from tradeflux.session import scratch_folder
 from tradeflux.sinks import text_reports
 from tradeflux.sources import archives, feed, tables
+from tradeflux.streaming import aggregates as stream_aggregates
+from tradeflux.streaming import feed as stream_feed
 
 SAMPLE_COUNTRY = "Valdoria"
 SAMPLE_YEAR = 2010
@@ -311,3 +313,40 @@ def archived_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def archived_feed_reports(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "archived-year-counts")
     return archived.archived_year_report(spark, _archives(spark, folder), target)
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def _stream_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    root = scratch_folder(spark, f"stream-{report.replace('_', '-')}")
+    return stream_aggregates.run_report(spark, folder, report, root, file_glob="trade_records.parquet")
+
+
+def stream_count_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "count_by_year")
+
+
+def stream_count_by_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "count_by_flow")
+
+
+def stream_count_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "count_by_country")
+
+
+def stream_extremes_by_year_country(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "extremes_by_year_country")
+
+
+def stream_avg_amount_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "avg_amount_by_country_year")
+
+
+def stream_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_report(spark, folder, "arrivals_by_day")
+
+
+def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_folder(spark, "stream-ingest")
+    return stream_feed.run_ingest(spark, folder, root, file_glob="trade_feed_lines.parquet")
