@@ -88,7 +88,8 @@ def test_all_reports_from_one_read(spark, scratch, feed_path, expected):
     for r in out.orderBy("report", "line_no").collect():
         got[r.report].append(r.line)
     assert dict(got) == {k: v for k, v in expected.items() if v}
-    assert sorted(os.listdir(f"{scratch}/all")) == sorted(jobs.REPORTS)
+    folders = sorted(n for n in os.listdir(f"{scratch}/all") if not n.startswith(("_", ".")))
+    assert folders == sorted(jobs.REPORTS)
     with pytest.raises(FileExistsError):
         jobs.run_all_reports(spark, feed_path, f"{scratch}/all", COUNTRY, YEAR, FLOW)
 

@@ -133,33 +133,57 @@ def run_report(spark: SparkSession, report: str, input_path: str, output_path: s
     return text_reports.read_report(spark, output_path)
 
 
+def _unified(lines: DataFrame, report: str) -> DataFrame:
+    """Report lines with typed sort keys shared by every report: an integer, then a text."""
+    ints = [c for c in lines.columns if c.startswith("sort_") and dict(lines.dtypes)[c] == "int"]
+    texts = [c for c in lines.columns if c.startswith("sort_") and dict(lines.dtypes)[c] == "string"]
+    return lines.select(
+        F.lit(report).alias("report"),
+        (F.col(ints[0]) if ints else F.lit(None).cast("int")).alias("sort_1"),
+        (F.col(texts[0]) if texts else F.lit(None).cast("string")).alias("sort_2"),
+        "line",
+    )
+
+
 def run_all_reports(spark: SparkSession, input_path: str, output_root: str, country: str,
                     year: int, flow: str = "Export") -> DataFrame:
     """Write all eight reports from one validated read; return ``report, line_no, line``.
 
-    The eight report folders are staged together and published with one rename
-    of the staging root, so either all eight appear or none does.
+    All eight are written by one Spark job, one file per report, into a
+    staging root that is renamed into place at the end, so either all eight
+    report folders appear or none does.
     """
     files.refuse_existing(spark, output_root)
     checkpoint_root(spark)
     summary = summarize(valid_transactions(spark, input_path)).checkpoint(eager=True)
+    parts = [_unified(summary_report_lines(summary, r, country, year, flow), r) for r in REPORTS]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
     staging = files.staging_path(output_root)
     try:
+        (
+            every.repartition("report")
+            .sortWithinPartitions("report", F.col("sort_1").asc_nulls_first(), F.col("sort_2").asc_nulls_first())
+            .select("report", "line")
+            .write.partitionBy("report")
+            .mode("errorifexists")
+            .text(staging)
+        )
         for report in REPORTS:
-            lines = summary_report_lines(summary, report, country, year, flow)
-            text_reports.write_lines(lines, f"{staging}/{report}")
+            written = f"{staging}/report={report}"
+            if files.exists(spark, written):
+                files.rename(spark, written, f"{staging}/{report}")
+            else:
+                files.make_folder(spark, f"{staging}/{report}")
         files.publish(spark, staging, output_root)
     except BaseException:
         files.discard_staging(spark, staging)
         raise
-    parts = [
-        text_reports.read_report(spark, f"{output_root}/{report}").select(F.lit(report).alias("report"), "*")
-        for report in REPORTS
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    lines = text_reports.read_lines(spark, [f"{output_root}/{r}" for r in REPORTS])
+    return lines.select(
+        F.element_at(F.split("file_path", "/"), -2).alias("report"), "line_no", "line"
+    )
 
 
 def main(argv: list[str] | None = None) -> None:
