@@ -131,3 +131,14 @@ def test_results_do_not_depend_on_partitioning(spark, edge):
     base = sorted(reports.avg_amount_by_country_year_flow(edge).collect())
     for n in (1, 3, 7):
         assert sorted(reports.avg_amount_by_country_year_flow(edge.repartition(n)).collect()) == base
+
+
+def test_float32_view_rounds_to_the_float_grid(edge):
+    from tradeflux.operators.float32 import float32_report_lines
+
+    lines = {(r.report, r.line_no): r.line for r in float32_report_lines(edge, "Brazil", 2016).collect()}
+    assert lines[("country_year_extremes", 1)] == "Maior:\t16777216"
+    assert lines[("country_year_extremes", 2)] == "Menor:\t2"
+    assert lines[("year_country_extremes", 5)] == "2016\tChina, Macao SAR\tMaior: 436949155840, Menor: 436949155840"
+    assert lines[("country_mean_by_year", 2)] == "2016\t5592407"
+    assert lines[("year_count", 1)] == "1988\t2"

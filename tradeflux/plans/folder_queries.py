@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflux.operators import approx, reports
+from tradeflux.operators import approx, float32, reports
 from tradeflux.plans import archived, compaction, ingest, jobs
 from tradeflux.session import scratch_folder
 from tradeflux.sinks import text_reports
@@ -350,3 +350,7 @@ def stream_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "stream-ingest")
     return stream_feed.run_ingest(spark, folder, root, file_glob="trade_feed_lines.parquet")
+
+
+def float32_faithful_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return float32.float32_report_lines(_tx(spark, folder), SAMPLE_COUNTRY, SAMPLE_YEAR, SAMPLE_FLOW)
