@@ -2,9 +2,10 @@
 
 Every ``.csv`` file member of every readable archive is one delivered file;
 its lines are validated exactly like a plain delivery
-(``tradeflux.sources.feed``). Archives are opened on the executors and the
-decoded members are checkpointed once, because validation reads the lines
-twice (headers, then data) and archives should be decompressed only once.
+(``tradeflux.sources.feed``). Archives are opened on the executors, once; a
+member arrives as one row holding its whole text, so its header is parsed in
+the same row and its lines are validated where they lie, with no join and no
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tradeflux.operators import reports
 from tradeflux.schema import TRANSACTION_VALUE_COLUMNS
-from tradeflux.session import checkpoint_root
 from tradeflux.sinks import text_reports
 from tradeflux.sources import archives as arc
 from tradeflux.sources import feed
@@ -29,19 +29,14 @@ def archived_transactions(archives: DataFrame, suffix: str = ".csv") -> DataFram
     Columns: ``archive_path, entry_name, line_no, country, year, category,
     flow, amount``; ``line_no`` is 1-based within the member.
     """
-    checkpoint_root(archives.sparkSession)
     members = (
         arc.archive_entries(archives, with_text=True)
         .where(F.col("entry_name").endswith(suffix))
-        .select("archive_path", "entry_name", "text")
-        .checkpoint(eager=True)
+        .select(F.concat_ws(_KEY_SEPARATOR, "archive_path", "entry_name").alias("file_name"), "text")
     )
-    lines = members.select(
-        F.concat_ws(_KEY_SEPARATOR, "archive_path", "entry_name").alias("file_name"),
-        F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    checked = feed.member_lines_checked(members).where(F.col("reason").isNull())
     key = F.split(F.col("file_name"), _KEY_SEPARATOR, 2)
-    return feed.read_transactions(lines).select(
+    return checked.select(
         key.getItem(0).alias("archive_path"),
         key.getItem(1).alias("entry_name"),
         "line_no",

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflux.operators.joins import join_with_small
 from tradeflux.operators.ordering import running_offsets
 from tradeflux.sinks import files, text_reports
 
@@ -54,7 +55,9 @@ def text_parts_lines(parts: DataFrame, separator: str | None = None) -> DataFram
     extra = 1 if separator is not None else 0
     sizes = included.select("dataset", "file_name", (F.size("lines") + extra).alias("n"))
     offsets = running_offsets(sizes, "dataset", ["file_name"], "n")
-    with_offsets = included.join(offsets.select("dataset", "file_name", "offset"), ["dataset", "file_name"])
+    with_offsets = join_with_small(
+        included, offsets.select("dataset", "file_name", "offset"), ["dataset", "file_name"], row_bytes=512
+    )
     lines = with_offsets.select(
         "dataset", "offset", F.posexplode("lines").alias("pos", "line")
     ).select("dataset", (F.col("offset") + F.col("pos") + 1).alias("line_no"), "line")

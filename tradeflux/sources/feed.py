@@ -8,11 +8,14 @@ value is found by its header name, per file.
 The plan is two scans of the lines and one join. Line 1 of every file becomes a
 small header row (field positions of the needed columns); every other
 non-empty line is split into fields and joined to its file's header row on
-``file_name``. The header side has one row per file, so adaptive execution
-broadcasts it when its measured size is small and otherwise keeps a
-sort-merge join, splitting the partition of a file that holds a large share of
-all lines. Splitting, validation and typing are built-in column expressions;
-no Python runs per line.
+``file_name``. The header side has one row per file; its rows are counted
+first and it is broadcast only when that count fits the broadcast budget, so
+the lines are not shuffled at all. Beyond the budget the join is a sort-merge
+join, and adaptive execution splits the partition of a file that holds a large
+share of all lines. When whole files arrive one per row (archive members), the
+header travels in the same row and no join is needed (``member_lines_checked``).
+Splitting, validation and typing are built-in column expressions; no Python
+runs per line.
 
 A data line is **valid** when it has exactly as many fields as its header, the
 reporter, flow and chapter fields are non-empty, the year is digits with an
@@ -27,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflux.functions.delimited import split_fields, strip_bom, strip_line_end
+from tradeflux.operators.joins import join_with_small
 from tradeflux.schema import AMOUNT_TYPE, EXPECTED_FEED_COLUMNS, PARSED_COLUMNS
 
 # Source column for each output value.
@@ -38,6 +42,9 @@ SOURCE_COLUMNS = {
     "amount": "trade_usd",
 }
 
+# Broadcast size budget per header row (file name and seven integers).
+HEADER_ROW_BYTES = 256
+
 YEAR_PATTERN = r"^[+-]?[0-9]+$"
 AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 
@@ -48,19 +55,24 @@ def _cleaned(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", "line", text.alias("text"))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with a header line: its field names and the needed positions.
+def header_columns(header_text: Column) -> list[Column]:
+    """``header, n_header, pos_<value>`` columns from a file's cleaned line 1.
 
     ``pos_<value>`` is the 1-based position of the value's source column in
     the header, 0 when the header lacks it.
     """
-    header = split_fields(F.col("text"))
-    heads = _cleaned(lines).where(F.col("line_no") == 1).select("file_name", header.alias("header"))
+    header = split_fields(header_text)
     positions = [
-        F.array_position("header", source).cast("int").alias(f"pos_{name}")
+        F.array_position(header, source).cast("int").alias(f"pos_{name}")
         for name, source in SOURCE_COLUMNS.items()
     ]
-    return heads.select("file_name", "header", F.size("header").alias("n_header"), *positions)
+    return [header.alias("header"), F.size(header).alias("n_header"), *positions]
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file with a header line: its field names and the needed positions."""
+    heads = _cleaned(lines).where(F.col("line_no") == 1)
+    return heads.select("file_name", *header_columns(F.col("text")))
 
 
 def _field(position: str) -> Column:
@@ -69,15 +81,18 @@ def _field(position: str) -> Column:
     return F.get(F.col("fields"), F.col(position) - 1)
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line with its raw values, typed values and verdict."""
-    data = (
-        _cleaned(lines)
-        .where((F.col("line_no") > 1) & (F.col("text") != ""))
-        .select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
-    )
-    joined = data.join(file_headers(lines).drop("header"), "file_name", "left")
+def check_lines(data: DataFrame) -> DataFrame:
+    """Validate data lines that carry their file's header positions.
 
+    ``data`` has ``file_name, line_no, line, text`` (the line without its
+    trailing CR), ``n_header`` (null when the file has no header) and the
+    ``pos_<value>`` columns of ``header_columns``. Returns the raw line, the
+    typed values (null where missing or unparseable) and ``reason``, null for
+    a valid line.
+    """
+    data = data.where((F.col("line_no") > 1) & (F.col("text") != "")).withColumn(
+        "fields", split_fields(F.col("text"))
+    )
     raw = {name: _field(f"pos_{name}") for name in SOURCE_COLUMNS}
     year_text = F.trim(raw["year"])
     amount_text = F.trim(raw["amount"])
@@ -105,7 +120,7 @@ def _checked(lines: DataFrame) -> DataFrame:
         F.when(year.isNull(), F.lit("unparseable year")),
         F.when(amount.isNull(), F.lit("unparseable trade_usd")),
     )
-    return joined.select(
+    return data.select(
         "file_name",
         "line_no",
         "line",
@@ -118,6 +133,36 @@ def _checked(lines: DataFrame) -> DataFrame:
     )
 
 
+def _checked(lines: DataFrame) -> DataFrame:
+    """Every non-empty data line of ``lines`` with its typed values and verdict."""
+    data = _cleaned(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
+    headers = file_headers(lines).drop("header")
+    return check_lines(join_with_small(data, headers, "file_name", "left", row_bytes=HEADER_ROW_BYTES))
+
+
+def member_lines_checked(members: DataFrame) -> DataFrame:
+    """Validate whole files given one per row as ``file_name, text`` (the file's full text).
+
+    The header is line 1 of the same row, so no join is needed: each file is
+    split into lines where it lies, its header parsed once and carried along.
+    """
+    parts = F.split(F.col("text"), "\n", -1)
+    header_text = strip_bom(strip_line_end(F.get(parts, 0)))
+    with_header = members.select("file_name", parts.alias("parts"), *header_columns(header_text)).drop("header")
+    exploded = with_header.select(
+        "*", F.posexplode("parts").alias("pos", "line")
+    ).drop("parts")
+    data = exploded.select(
+        "file_name",
+        (F.col("pos") + 1).cast("long").alias("line_no"),
+        "line",
+        strip_line_end(F.col("line")).alias("text"),
+        "n_header",
+        *[f"pos_{name}" for name in SOURCE_COLUMNS],
+    )
+    return check_lines(data)
+
+
 def read_transactions(lines: DataFrame) -> DataFrame:
     """Typed transactions of every valid data line; invalid lines are dropped.
 
