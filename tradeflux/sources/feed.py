@@ -82,17 +82,16 @@ def _field(position: str) -> Column:
 
 
 def check_lines(data: DataFrame) -> DataFrame:
-    """Validate data lines that carry their file's header positions.
+    """Validate non-empty data lines that carry their fields and their file's header positions.
 
-    ``data`` has ``file_name, line_no, line, text`` (the line without its
-    trailing CR), ``n_header`` (null when the file has no header) and the
-    ``pos_<value>`` columns of ``header_columns``. Returns the raw line, the
-    typed values (null where missing or unparseable) and ``reason``, null for
-    a valid line.
+    ``data`` has ``file_name, line_no, line``, ``fields`` (the split line),
+    ``n_header`` (null when the file has no header) and the ``pos_<value>``
+    columns of ``header_columns``. Returns the raw line, the typed values (null
+    where missing or unparseable) and ``reason``, null for a valid line.
+
+    ``fields`` must come from below a join or a generator: the filters later
+    put on ``reason`` then cannot be pushed beneath the split and repeat it.
     """
-    data = data.where((F.col("line_no") > 1) & (F.col("text") != "")).withColumn(
-        "fields", split_fields(F.col("text"))
-    )
     raw = {name: _field(f"pos_{name}") for name in SOURCE_COLUMNS}
     year_text = F.trim(raw["year"])
     amount_text = F.trim(raw["amount"])
@@ -135,7 +134,11 @@ def check_lines(data: DataFrame) -> DataFrame:
 
 def _checked(lines: DataFrame) -> DataFrame:
     """Every non-empty data line of ``lines`` with its typed values and verdict."""
-    data = _cleaned(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
+    data = (
+        _cleaned(lines)
+        .where((F.col("line_no") > 1) & (F.col("text") != ""))
+        .select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
+    )
     headers = file_headers(lines).drop("header")
     return check_lines(join_with_small(data, headers, "file_name", "left", row_bytes=HEADER_ROW_BYTES))
 
@@ -148,19 +151,22 @@ def member_lines_checked(members: DataFrame) -> DataFrame:
     """
     parts = F.split(F.col("text"), "\n", -1)
     header_text = strip_bom(strip_line_end(F.get(parts, 0)))
-    with_header = members.select("file_name", parts.alias("parts"), *header_columns(header_text)).drop("header")
-    exploded = with_header.select(
-        "*", F.posexplode("parts").alias("pos", "line")
-    ).drop("parts")
-    data = exploded.select(
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        "line",
-        strip_line_end(F.col("line")).alias("text"),
-        "n_header",
-        *[f"pos_{name}" for name in SOURCE_COLUMNS],
+    numbered = F.transform(
+        parts,
+        lambda line, i: F.struct(
+            (i + 1).cast("long").alias("line_no"),
+            line.alias("line"),
+            strip_line_end(line).alias("text"),
+        ),
+    )
+    data_lines = F.filter(numbered, lambda r: (r["line_no"] > 1) & (r["text"] != ""))
+    split = F.transform(
+        data_lines,
+        lambda r: F.struct(r["line_no"].alias("line_no"), r["line"].alias("line"), split_fields(r["text"]).alias("fields")),
     )
-    return check_lines(data)
+    with_header = members.select("file_name", split.alias("lines"), *header_columns(header_text)).drop("header")
+    positions = [f"pos_{name}" for name in SOURCE_COLUMNS]
+    return check_lines(with_header.select("file_name", "n_header", *positions, F.inline("lines")))
 
 
 def read_transactions(lines: DataFrame) -> DataFrame:
