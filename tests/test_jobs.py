@@ -139,3 +139,5 @@ def test_incremental_resumes_without_loss_or_duplicates(spark, scratch, feed_pat
     assert sorted_rows(again.collect()) == expected
     batches = ingest.committed_batches(spark, root)
     assert batches == sorted(batches) and len(batches) == len(set(batches))
+    quarantined = ingest.read_incremental_quarantine(spark, root)
+    assert sorted_rows(quarantined.collect()) == sorted_rows(feed.quarantine_bad_lines(lines).collect())

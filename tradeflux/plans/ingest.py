@@ -51,12 +51,14 @@ def write_quarantine(rejected: DataFrame, target: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_DDL).parquet(target)
 
 
-def _clustered(valid: DataFrame) -> DataFrame:
-    # Range-partitioning on (year, file, line) gives each writer task a
-    # contiguous key range: few year folders per task and balanced tasks, even
-    # when one year holds a large share of the rows.
-    n = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return valid.repartitionByRange(n, "year", "file_name", "line_no")
+def _move_verdicts(spark: SparkSession, written: str, valid_target: str, rejected_target: str) -> None:
+    """Move the ``verdict=`` folders of a one-pass write to their tables (empty ones are created)."""
+    for verdict, target in ((feed.VALID, valid_target), (feed.REJECTED, rejected_target)):
+        source = f"{written}/verdict={verdict}"
+        if files.exists(spark, source):
+            files.rename(spark, source, target)
+        else:
+            files.make_folder(spark, target)
 
 
 # --- full load into versioned snapshots --------------------------------------
@@ -77,24 +79,56 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     snapshot = current_snapshot(spark, root)
     if snapshot is None:
         raise FileNotFoundError(f"no table has been loaded under {root}")
-    return spark.read.schema(PARSED_TRANSACTIONS_SCHEMA).parquet(f"{snapshot}/table").select(*PARSED_COLUMNS)
+    return _read_valid(spark, f"{snapshot}/table")
 
 
 def read_ingested_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    snapshot = current_snapshot(spark, root)
-    return spark.read.schema(QUARANTINE_DDL).parquet(f"{snapshot}/quarantine")
+    return _read_rejected(spark, f"{current_snapshot(spark, root)}/quarantine")
+
+
+def _read_valid(spark: SparkSession, path: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    if not _has_files(spark, path):
+        return spark.createDataFrame([], PARSED_TRANSACTIONS_SCHEMA)
+    extra = [T.StructField(p, T.StringType()) for p in partitions]
+    return spark.read.schema(T.StructType(PARSED_TRANSACTIONS_SCHEMA.fields + extra)).parquet(path).select(
+        *PARSED_COLUMNS
+    )
+
+
+def _read_rejected(spark: SparkSession, path: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    if not _has_files(spark, path):
+        return spark.createDataFrame([], QUARANTINE_DDL)
+    ddl = ", ".join([QUARANTINE_DDL, "year int"] + [f"{p} string" for p in partitions])
+    return spark.read.schema(ddl).parquet(path).select("file_name", "line_no", "line", "reason")
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    return any(not n.startswith(("_", ".")) for n in files.child_names(spark, path))
 
 
 def ingest_to_table(lines: DataFrame, root: str) -> DataFrame:
-    """Load delivered lines as a new current snapshot under ``root``; return the table read back."""
+    """Load delivered lines as a new current snapshot under ``root``; return the table read back.
+
+    One pass validates every line and writes both outcomes, partitioned by
+    verdict and year; the two verdict folders become the snapshot's ``table``
+    and ``quarantine``.
+    """
     spark = lines.sparkSession
-    valid, rejected = feed.split_valid_and_rejected(lines)
+    rows = feed.lines_with_verdict(lines)
     version = _new_version()
     snapshot = f"{root}/snapshots/{version}"
     staging = files.staging_path(snapshot)
     try:
-        _clustered(valid).write.partitionBy("year").mode("errorifexists").parquet(f"{staging}/table")
-        rejected.write.mode("errorifexists").parquet(f"{staging}/quarantine")
+        # Rebalancing on (verdict, year) gives each writer task few year
+        # folders; adaptive execution splits the partition of a year holding a
+        # large share of the rows and merges small ones, with no sampling pass.
+        (
+            rows.hint("rebalance", "verdict", "year")
+            .write.partitionBy("verdict", "year")
+            .mode("errorifexists")
+            .parquet(f"{staging}/written")
+        )
+        _move_verdicts(spark, f"{staging}/written", f"{staging}/table", f"{staging}/quarantine")
         files.publish(spark, staging, snapshot)
     except BaseException:
         files.discard_staging(spark, staging)
@@ -123,8 +157,14 @@ def read_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Every committed row of the incremental table under ``root``."""
     if not committed_batches(spark, root):
         return spark.createDataFrame([], PARSED_TRANSACTIONS_SCHEMA)
-    schema = T.StructType(PARSED_TRANSACTIONS_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{root}/table").select(*PARSED_COLUMNS)
+    return _read_valid(spark, f"{root}/table", partitions=("batch",))
+
+
+def read_incremental_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every quarantined line of the committed batches under ``root``."""
+    if not committed_batches(spark, root):
+        return spark.createDataFrame([], QUARANTINE_DDL)
+    return spark.read.schema(QUARANTINE_DDL).parquet(f"{root}/table/*/_quarantine")
 
 
 def _folders_by_batch(spark: SparkSession, path: str) -> dict[str, str]:
@@ -158,22 +198,27 @@ def ingest_incrementally(lines: DataFrame, root: str, max_batches: int | None =
         return read_incremental(spark, root)
 
     work = tagged.where(F.col("batch").isin(pending))
-    valid, rejected = feed.split_valid_and_rejected(work.drop("batch"))
     run = files.staging_path(f"{root}/run")
-    valid.withColumn("batch", batch_of(F.col("file_name"))).write.partitionBy("batch").parquet(f"{run}/table")
-    rejected.withColumn("batch", batch_of(F.col("file_name"))).write.partitionBy("batch").parquet(
-        f"{run}/quarantine"
-    )
+    # One validation pass writes both outcomes of every pending batch.
+    rows = feed.lines_with_verdict(work.drop("batch")).withColumn("batch", batch_of(F.col("file_name")))
+    rows.hint("rebalance", "batch", "verdict").write.partitionBy("batch", "verdict").parquet(f"{run}/written")
     work.select("batch", "file_name").distinct().write.partitionBy("batch").parquet(f"{run}/files")
 
     files.make_folder(spark, f"{root}/table")
-    written = {part: _folders_by_batch(spark, f"{run}/{part}") for part in ("table", "quarantine", "files")}
+    written = _folders_by_batch(spark, f"{run}/written")
+    listed = _folders_by_batch(spark, f"{run}/files")
     for batch in pending:
-        staged = f"{run}/table/{written['table'].get(batch, _escaped(batch))}"
-        files.make_folder(spark, staged)
-        for part in ("quarantine", "files"):
-            if batch in written[part]:
-                files.rename(spark, f"{run}/{part}/{written[part][batch]}", f"{staged}/_{part}")
+        staged = f"{run}/commit/{_escaped(batch)}"
+        source = f"{run}/written/{written[batch]}" if batch in written else None
+        files.make_folder(spark, f"{run}/commit")
+        if source is not None and files.exists(spark, f"{source}/verdict={feed.VALID}"):
+            files.rename(spark, f"{source}/verdict={feed.VALID}", staged)
+        else:
+            files.make_folder(spark, staged)
+        if source is not None and files.exists(spark, f"{source}/verdict={feed.REJECTED}"):
+            files.rename(spark, f"{source}/verdict={feed.REJECTED}", f"{staged}/_quarantine")
+        if batch in listed:
+            files.rename(spark, f"{run}/files/{listed[batch]}", f"{staged}/_files")
         # The commit: the batch appears in the table with its rows, its
         # quarantine and its file list at once.
         files.publish(spark, staged, f"{root}/table/{_escaped(batch)}")

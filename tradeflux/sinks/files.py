@@ -46,9 +46,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def staging_path(target: str) -> str:
-    """A fresh hidden folder beside ``target``, on the same filesystem."""
+    """A fresh hidden folder beside ``target``, on the same filesystem.
+
+    The name starts with ``_`` and has no ``=``, so table readers skip it even
+    inside a partitioned table.
+    """
     parent, _, name = target.rstrip("/").rpartition("/")
-    return f"{parent}/_{name}.staging-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/_{name.replace('=', '-')}.staging-{uuid.uuid4().hex[:12]}"
 
 
 def refuse_existing(spark: SparkSession, target: str) -> None:

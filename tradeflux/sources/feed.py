@@ -132,7 +132,7 @@ def check_lines(data: DataFrame) -> DataFrame:
     )
 
 
-def _checked(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line of ``lines`` with its typed values and verdict."""
     data = (
         _cleaned(lines)
@@ -175,7 +175,7 @@ def read_transactions(lines: DataFrame) -> DataFrame:
     Columns: ``file_name, line_no, country, year, category, flow, amount``.
     Text values are kept exactly as delivered.
     """
-    return _checked(lines).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+    return checked_lines(lines).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 
 def read_transactions_lenient(lines: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def read_transactions_lenient(lines: DataFrame) -> DataFrame:
     count are ignored. Rows with no null value and exactly as many fields as
     the header are the rows of ``read_transactions``.
     """
-    return _checked(lines).select(*PARSED_COLUMNS)
+    return checked_lines(lines).select(*PARSED_COLUMNS)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -194,12 +194,33 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     Columns: ``file_name, line_no, line, reason``; ``reason`` names the first
     check that failed.
     """
-    return _checked(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return checked_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+VALID = "valid"
+REJECTED = "rejected"
+
+
+def lines_with_verdict(lines: DataFrame) -> DataFrame:
+    """Every non-empty data line once, for writing both outcomes in one pass.
+
+    Columns: the parsed columns, ``line`` and ``reason`` (both null for a
+    valid line, so the typed table does not carry the raw text) and
+    ``verdict`` (``valid`` or ``rejected``).
+    """
+    checked = checked_lines(lines)
+    rejected = F.col("reason").isNotNull()
+    return checked.select(
+        *PARSED_COLUMNS,
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason",
+        F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(VALID)).alias("verdict"),
+    )
 
 
 def split_valid_and_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(read_transactions(lines), quarantine_bad_lines(lines))`` from one check."""
-    checked = _checked(lines)
+    checked = checked_lines(lines)
     valid = checked.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
     rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return valid, rejected
@@ -207,7 +228,7 @@ def split_valid_and_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def feed_file_header_check(lines: DataFrame, expected: list[str] = EXPECTED_FEED_COLUMNS) -> DataFrame:
     """Per delivered file: header fields, missing and extra names, data and valid line counts."""
-    counts = _checked(lines).groupBy("file_name").agg(
+    counts = checked_lines(lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_data_lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid_lines"),
     )

@@ -6,9 +6,11 @@ files in any order and any grouping into micro-batches. Each micro-batch is
 validated by the rules of ``tradeflux.sources.feed``: valid rows are appended
 to the target table and rejected lines to the quarantine table.
 
-Appends are exactly once. Each micro-batch writes its rows into its own
-folder, ``batch_id=<n>``, staged and then renamed into the table; a batch
-replayed after a restart finds its folder published and writes nothing. The
+Appends are exactly once. Each micro-batch is validated in one pass that
+writes both outcomes into a staging folder; the valid rows are then renamed
+into the table as ``batch_id=<n>`` and the rejected lines into the quarantine
+the same way. A batch replayed after a restart finds its folders published and
+writes only what is missing. The
 stream's checkpoint records which source files each batch covered, so a
 restart resumes with the files not yet consumed.
 """
@@ -35,18 +37,27 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _append_once(df: DataFrame, table: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    final = f"{table}/batch_id={batch_id}"
-    if files.exists(spark, final):
-        return
-    staging = files.staging_path(final)
+def _append_batch(batch: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
+    """Append one micro-batch's valid rows and rejected lines, each exactly once."""
+    spark = batch.sparkSession
+    targets = {
+        feed.VALID: f"{table}/batch_id={batch_id}",
+        feed.REJECTED: f"{quarantine}/batch_id={batch_id}",
+    }
+    missing = {v: t for v, t in targets.items() if not files.exists(spark, t)}
+    if not missing:
+        return  # replay of a batch whose output is already published
+    staging = files.staging_path(targets[feed.VALID])
     try:
-        df.write.mode("errorifexists").parquet(staging)
-        files.publish(spark, staging, final)
-    except BaseException:
+        # One validation pass writes both outcomes.
+        feed.lines_with_verdict(batch).write.partitionBy("verdict").mode("errorifexists").parquet(staging)
+        for verdict, target in missing.items():
+            source = f"{staging}/verdict={verdict}"
+            if not files.exists(spark, source):
+                files.make_folder(spark, source)
+            files.publish(spark, source, target)
+    finally:
         files.discard_staging(spark, staging)
-        raise
 
 
 def start_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
@@ -54,14 +65,7 @@ def start_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
     """Start appending the valid rows of arriving files to ``table``, rejected lines to ``quarantine``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both tables are written from one validation of the batch.
-        checked = batch.persist()
-        try:
-            valid, rejected = feed.split_valid_and_rejected(checked)
-            _append_once(rejected, quarantine, batch_id)
-            _append_once(valid, table, batch_id)
-        finally:
-            checked.unpersist()
+        _append_batch(batch, table, quarantine, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
