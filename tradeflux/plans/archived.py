@@ -44,8 +44,17 @@ def archived_transactions(archives: DataFrame, suffix: str = ".csv") -> DataFram
     )
 
 
-def archived_year_report(spark: SparkSession, archives: DataFrame, target: str) -> DataFrame:
-    """Write the per-year transaction count of archived deliveries; return it read back."""
+def archived_year_report(spark: SparkSession, archives: DataFrame, target: str,
+                         unreadable_target: str | None = None) -> DataFrame:
+    """Write the per-year transaction count of archived deliveries; return it read back.
+
+    With ``unreadable_target``, the archives that could not be read are
+    written there as ``archive_id⇥archive_path`` lines, so they can be
+    requested again.
+    """
     counts = reports.count_by_year(archived_transactions(archives))
     text_reports.write_lines(text_reports.key_value_lines(counts, "year", "n_transactions"), target)
+    if unreadable_target is not None:
+        bad = arc.unreadable_archives(archives)
+        text_reports.write_lines(text_reports.key_value_lines(bad, "archive_id", "archive_path"), unreadable_target)
     return text_reports.read_report(spark, target)

@@ -312,7 +312,7 @@ def archived_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_feed_reports(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "archived-year-counts")
-    return archived.archived_year_report(spark, _archives(spark, folder), target)
+    return archived.archived_year_report(spark, _archives(spark, folder), target, unreadable_target=f"{target}-unreadable")
 
 
 # --- streaming ----------------------------------------------------------------
