@@ -55,24 +55,25 @@ def _cleaned(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", "line", text.alias("text"))
 
 
-def header_columns(header_text: Column) -> list[Column]:
-    """``header, n_header, pos_<value>`` columns from a file's cleaned line 1.
+def header_positions() -> list[Column]:
+    """``n_header, pos_<value>`` columns computed from a ``header`` array column.
 
     ``pos_<value>`` is the 1-based position of the value's source column in
     the header, 0 when the header lacks it.
     """
-    header = split_fields(header_text)
+    header = F.col("header")
     positions = [
         F.array_position(header, source).cast("int").alias(f"pos_{name}")
         for name, source in SOURCE_COLUMNS.items()
     ]
-    return [header.alias("header"), F.size(header).alias("n_header"), *positions]
+    return [F.size(header).alias("n_header"), *positions]
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a header line: its field names and the needed positions."""
     heads = _cleaned(lines).where(F.col("line_no") == 1)
-    return heads.select("file_name", *header_columns(F.col("text")))
+    split = heads.select("file_name", split_fields(F.col("text")).alias("header"))
+    return split.select("file_name", "header", *header_positions())
 
 
 def _field(position: str) -> Column:
@@ -86,7 +87,7 @@ def check_lines(data: DataFrame) -> DataFrame:
 
     ``data`` has ``file_name, line_no, line``, ``fields`` (the split line),
     ``n_header`` (null when the file has no header) and the ``pos_<value>``
-    columns of ``header_columns``. Returns the raw line, the typed values (null
+    columns of ``header_positions``. Returns the raw line, the typed values (null
     where missing or unparseable) and ``reason``, null for a valid line.
 
     ``fields`` must come from below a join or a generator: the filters later
@@ -164,9 +165,10 @@ def member_lines_checked(members: DataFrame) -> DataFrame:
         data_lines,
         lambda r: F.struct(r["line_no"].alias("line_no"), r["line"].alias("line"), split_fields(r["text"]).alias("fields")),
     )
-    with_header = members.select("file_name", split.alias("lines"), *header_columns(header_text)).drop("header")
+    with_header = members.select("file_name", split.alias("lines"), split_fields(header_text).alias("header"))
+    positioned = with_header.select("file_name", "lines", *header_positions())
     positions = [f"pos_{name}" for name in SOURCE_COLUMNS]
-    return check_lines(with_header.select("file_name", "n_header", *positions, F.inline("lines")))
+    return check_lines(positioned.select("file_name", "n_header", *positions, F.inline("lines")))
 
 
 def read_transactions(lines: DataFrame) -> DataFrame:
