@@ -141,3 +141,46 @@ def test_incremental_resumes_without_loss_or_duplicates(spark, scratch, feed_pat
     assert batches == sorted(batches) and len(batches) == len(set(batches))
     quarantined = ingest.read_incremental_quarantine(spark, root)
     assert sorted_rows(quarantined.collect()) == sorted_rows(feed.quarantine_bad_lines(lines).collect())
+
+
+def _write_delivered_files(spark, feed_path, folder):
+    files_by_name = defaultdict(list)
+    for r in tables.read_feed_lines(spark, feed_path).collect():
+        files_by_name[r.file_name].append((r.line_no, r.line))
+    for name, numbered in files_by_name.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for _, line in sorted(numbered)))
+    return files_by_name
+
+
+def test_delivered_files_read_like_the_lines_table(spark, scratch, feed_path):
+    from tradeflux.sources.delivered_files import read_delivered_lines
+
+    _write_delivered_files(spark, feed_path, f"{scratch}/inbox-copy")
+    from_files = read_delivered_lines(spark, f"{scratch}/inbox-copy/*/*/*.csv")
+    prefix = f"file:{scratch}/inbox-copy/"
+    got = [
+        (r.file_name.removeprefix(prefix), *tuple(r)[1:])
+        for r in feed.read_transactions(from_files).collect()
+    ]
+    expected = feed.read_transactions(tables.read_feed_lines(spark, feed_path)).collect()
+    assert sorted_rows(got) == sorted_rows(expected)
+
+
+def test_command_line_job_on_delivered_files(spark, scratch, feed_path, expected):
+    import subprocess
+    import sys
+
+    _write_delivered_files(spark, feed_path, f"{scratch}/inbox-copy")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    result = subprocess.run(
+        [sys.executable, "-m", "tradeflux.plans.jobs", "flow_count", "--input-format", "files",
+         "--input", f"{scratch}/inbox-copy/*/*/*.csv", "--output", f"{scratch}/flow"],
+        cwd=repo, capture_output=True, text=True, timeout=600,
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"},
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    part = next(n for n in os.listdir(f"{scratch}/flow") if n.startswith("part-"))
+    with open(f"{scratch}/flow/{part}", encoding="utf-8") as fh:
+        assert fh.read() == "".join(line + "\n" for line in expected["flow_count"])

@@ -27,8 +27,11 @@ delivered files are scanned and validated exactly once.
 
 Command line::
 
-    python -m tradeflux.plans.jobs REPORT --input LINES --output FOLDER \
-        [--country C] [--year Y] [--flow F]
+    python -m tradeflux.plans.jobs REPORT --input PATH --output FOLDER \
+        [--input-format lines|files] [--country C] [--year Y] [--flow F]
+
+``PATH`` is a Parquet table of delivered lines (``lines``, the default) or a
+folder or glob of the delivered text files themselves (``files``).
 
 ``REPORT`` is one of the names above, or ``all`` (``FOLDER`` then receives
 one sub-folder per report).
@@ -46,6 +49,7 @@ from tradeflux.operators import reports
 from tradeflux.session import checkpoint_root
 from tradeflux.sinks import files, text_reports
 from tradeflux.sources import feed, tables
+from tradeflux.sources.delivered_files import read_delivered_lines
 
 REPORTS = [
     "country_count",
@@ -119,16 +123,26 @@ def summary_report_lines(summary: DataFrame, report: str, country: str | None =
     raise ValueError(f"unknown report {report!r}; expected one of {REPORTS}")
 
 
-def valid_transactions(spark: SparkSession, input_path: str) -> DataFrame:
-    """Valid rows of the delivered lines at ``input_path`` (a Parquet dataset)."""
-    return feed.read_transactions(tables.read_feed_lines(spark, input_path))
+def delivered_lines(spark: SparkSession, input_path: str, input_format: str = "lines") -> DataFrame:
+    """Delivered lines from a Parquet table of lines (``lines``) or from the files themselves (``files``)."""
+    if input_format == "lines":
+        return tables.read_feed_lines(spark, input_path)
+    if input_format == "files":
+        return read_delivered_lines(spark, input_path)
+    raise ValueError(f"unknown input format {input_format!r}; expected 'lines' or 'files'")
+
+
+def valid_transactions(spark: SparkSession, input_path: str, input_format: str = "lines") -> DataFrame:
+    """Valid rows of the delivered files at ``input_path``."""
+    return feed.read_transactions(delivered_lines(spark, input_path, input_format))
 
 
 def run_report(spark: SparkSession, report: str, input_path: str, output_path: str,
-               country: str | None = None, year: int | None = None, flow: str = "Export") -> DataFrame:
+               country: str | None = None, year: int | None = None, flow: str = "Export",
+               input_format: str = "lines") -> DataFrame:
     """Validate the delivered files, write one report at ``output_path``, return it read back."""
     files.refuse_existing(spark, output_path)
-    lines = report_lines(valid_transactions(spark, input_path), report, country, year, flow)
+    lines = report_lines(valid_transactions(spark, input_path, input_format), report, country, year, flow)
     text_reports.write_lines(lines, output_path)
     return text_reports.read_report(spark, output_path)
 
@@ -146,7 +160,7 @@ def _unified(lines: DataFrame, report: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, input_path: str, output_root: str, country: str,
-                    year: int, flow: str = "Export") -> DataFrame:
+                    year: int, flow: str = "Export", input_format: str = "lines") -> DataFrame:
     """Write all eight reports from one validated read; return ``report, line_no, line``.
 
     All eight are written by one Spark job, one file per report, into a
@@ -155,7 +169,7 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str, coun
     """
     files.refuse_existing(spark, output_root)
     checkpoint_root(spark)
-    summary = summarize(valid_transactions(spark, input_path)).checkpoint(eager=True)
+    summary = summarize(valid_transactions(spark, input_path, input_format)).checkpoint(eager=True)
     parts = [_unified(summary_report_lines(summary, r, country, year, flow), r) for r in REPORTS]
     every = parts[0]
     for part in parts[1:]:
@@ -189,7 +203,9 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str, coun
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write trade reports from delivered files.")
     parser.add_argument("report", choices=REPORTS + ["all"])
-    parser.add_argument("--input", required=True, help="Parquet dataset of delivered lines")
+    parser.add_argument("--input", required=True, help="delivered lines (Parquet) or delivered files")
+    parser.add_argument("--input-format", choices=["lines", "files"], default="lines",
+                        help="lines: a Parquet table of file_name, line_no, line; files: the delivered text files")
     parser.add_argument("--output", required=True, help="report folder to create")
     parser.add_argument("--country")
     parser.add_argument("--year", type=int)
@@ -201,9 +217,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     checkpoint_root(spark)
     if args.report == "all":
-        run_all_reports(spark, args.input, args.output, args.country, args.year, args.flow)
+        run_all_reports(spark, args.input, args.output, args.country, args.year, args.flow, args.input_format)
     else:
-        run_report(spark, args.report, args.input, args.output, args.country, args.year, args.flow)
+        run_report(spark, args.report, args.input, args.output, args.country, args.year, args.flow,
+                   args.input_format)
 
 
 if __name__ == "__main__":
