@@ -11,7 +11,7 @@ import zipfile
 import pytest
 
 from conftest import scale_folder, sorted_rows
-from feed_reference import parse
+from plain_feed_reading import parse
 from tradeflux.plans import archived
 from tradeflux.sources import archives, tables
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import assert_same_rows, scale_folder, sorted_rows
-from feed_reference import parse
+from plain_feed_reading import parse
 from tradeflux.functions.delimited import split_fields
 from tradeflux.sources import feed, tables
 
@@ -19,7 +19,7 @@ def _lines(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_reads_match_reference(spark, scale):
+def test_reads_match_plain_reading(spark, scale):
     lines = _lines(spark, scale)
     valid, lenient, rejected = parse([tuple(r) for r in lines.collect()])
     assert_same_rows(feed.read_transactions(lines), valid)

@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from conftest import scale_folder, sorted_rows
-from feed_reference import parse
+from plain_feed_reading import parse
 from tradeflux.plans import ingest, jobs
 from tradeflux.sources import feed, tables
 

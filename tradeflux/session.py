@@ -36,14 +36,30 @@ def build_session(master: str | None = None, app_name: str = "tradeflux", conf:
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process (``local`` master), as in tests."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a private one if unset."""
+    """The shared checkpoint folder of the session.
+
+    Taken from the context or from ``spark.checkpoint.dir``. Only a local
+    session with neither gets a fresh private folder; on a cluster a missing
+    setting is an error, because a folder on one machine's disk is not
+    visible to the other executors and does not survive losing them.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder on a shared filesystem "
+                "(HDFS, an object store) that every executor can reach"
+            )
         configured = tempfile.mkdtemp(prefix="tradeflux-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
