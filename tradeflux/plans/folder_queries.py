@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflux.operators import approx, float32, reports
+from tradeflux.operators import approx, float32, quality, reports
 from tradeflux.plans import archived, compaction, ingest, jobs
 from tradeflux.session import scratch_folder
 from tradeflux.sinks import text_reports
@@ -135,6 +135,21 @@ def approx_distinct_codes_by_country(spark: SparkSession, folder: str) -> DataFr
     return approx.approx_distinct_codes_by_country(codes)
 
 
+# --- data-quality reviews of landed declarations ----------------------------
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_trade_records(spark, tables.table_path(folder, "trade_records"))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_deliveries(_records(spark, folder))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_variants(_records(spark, folder))
+
+
 # --- validated reading of delivered files -----------------------------------
 
 
