@@ -168,6 +168,18 @@ def test_delivered_files_read_like_the_lines_table(spark, scratch, feed_path):
     assert sorted_rows(got) == sorted_rows(expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 4096, 1 << 30])
+def test_delivered_files_validated_whole_or_in_splits(spark, scratch, feed_path, whole_file_bytes):
+    from tradeflux.sources.delivered_files import checked_delivered_files, read_delivered_lines
+
+    _write_delivered_files(spark, feed_path, f"{scratch}/inbox-copy")
+    pattern = f"{scratch}/inbox-copy/*/*/*.csv"
+    got = checked_delivered_files(spark, pattern, whole_file_bytes).collect()
+    expected = feed.checked_lines(read_delivered_lines(spark, pattern)).collect()
+    assert sorted_rows(got) == sorted_rows(expected)
+    assert any(r.reason is None for r in got) and any(r.reason is not None for r in got)
+
+
 def test_command_line_job_on_delivered_files(spark, scratch, feed_path, expected):
     import subprocess
     import sys

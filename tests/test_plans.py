@@ -55,3 +55,19 @@ def test_feed_validation_runs_in_the_jvm(spark):
     # The header side is small here, so it is broadcast and the lines are not shuffled.
     assert "BroadcastHashJoin" in plan
     assert plan.count("regexp_extract_all") <= 2
+
+
+def test_whole_file_validation_parses_each_file_once(spark, scratch):
+    import os
+
+    from tradeflux.sources.delivered_files import read_delivered_transactions
+
+    # A made-up delivered file.
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/f.csv", "w") as fh:
+        fh.write("country_or_area;year;flow;trade_usd;category\nA;2001;Export;5;01_a\n")
+    for df in (fq.archived_feed_ingest(spark, scale_folder("sf0.01")), read_delivered_transactions(spark, f"{scratch}/in")):
+        plan = _plan(df)
+        # One split for the header and one for the lines, no join and no shuffle.
+        assert plan.count("regexp_extract_all") == 2
+        assert "Join" not in plan and "Exchange" not in plan

@@ -49,7 +49,7 @@ from tradeflux.operators import reports
 from tradeflux.session import checkpoint_root
 from tradeflux.sinks import files, text_reports
 from tradeflux.sources import feed, tables
-from tradeflux.sources.delivered_files import read_delivered_lines
+from tradeflux.sources.delivered_files import read_delivered_lines, read_delivered_transactions
 
 REPORTS = [
     "country_count",
@@ -133,7 +133,13 @@ def delivered_lines(spark: SparkSession, input_path: str, input_format: str = "l
 
 
 def valid_transactions(spark: SparkSession, input_path: str, input_format: str = "lines") -> DataFrame:
-    """Valid rows of the delivered files at ``input_path``."""
+    """Valid rows of the delivered files at ``input_path``.
+
+    Delivered text files (``files``) are validated whole file by whole file,
+    without a header join; see ``tradeflux.sources.delivered_files``.
+    """
+    if input_format == "files":
+        return read_delivered_transactions(spark, input_path)
     return feed.read_transactions(delivered_lines(spark, input_path, input_format))
 
 

@@ -168,7 +168,11 @@ def member_lines_checked(members: DataFrame) -> DataFrame:
     with_header = members.select("file_name", split.alias("lines"), split_fields(header_text).alias("header"))
     positioned = with_header.select("file_name", "lines", *header_positions())
     positions = [f"pos_{name}" for name in SOURCE_COLUMNS]
-    return check_lines(positioned.select("file_name", "n_header", *positions, F.inline("lines")))
+    # ``inline_outer`` and a filter above it, rather than ``inline``: for an
+    # inner generator the optimizer infers ``size(lines) > 0`` and pushes it
+    # below the projection, which would split and parse every file twice.
+    lines = positioned.select("file_name", "n_header", *positions, F.inline_outer("lines"))
+    return check_lines(lines.where(F.col("line_no").isNotNull()))
 
 
 def read_transactions(lines: DataFrame) -> DataFrame:
