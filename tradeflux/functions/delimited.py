@@ -5,8 +5,9 @@ Fields are separated by ``;``. A field that starts with ``"`` and ends with
 quotes are removed and doubled inner quotes become one. Anything else is taken
 literally, so a stray quote never swallows the rest of the line.
 
-The split is a single regular expression run by ``regexp_extract_all``. Each
-match is one field; a field may only start at the start of the line or right
+A line without ``"`` is split on ``;`` directly. Any other line is split by a
+single regular expression run by ``regexp_extract_all``. Each match is one
+field; a field may only start at the start of the line or right
 after a separator (a look-behind, so an empty first field survives the engine's
 step past empty matches). Possessive quantifiers keep matching linear in the
 line length, so headings of thousands of characters are cheap.
@@ -27,14 +28,19 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """``array<string>`` of the unquoted fields of a ``;``-delimited line."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    """``array<string>`` of the unquoted fields of a ``;``-delimited line.
+
+    A line without any ``"`` has no quoted field, so its fields are exactly
+    its ``;``-separated parts (empty ones kept); only the other lines pay for
+    the regular expression and the unquoting.
+    """
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ";", -1)).otherwise(quoted)
 
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
 
 
 def strip_bom(line: Column) -> Column:
