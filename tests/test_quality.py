@@ -91,3 +91,36 @@ def test_label_variants_edge_rows(spark):
         ],
         columns=["field", "label", "canonical_label", "n_rows", "n_canonical_rows"],
     )
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_extreme_declarations_match_sql(spark, scale):
+    folder = scale_folder(scale)
+    expected = duckdb_over(folder).execute(quality.EXTREME_DECLARATIONS_BY_YEAR_SQL).fetchall()
+    assert expected
+    assert_same_rows(fq.extreme_declarations_by_year(spark, folder), expected)
+
+
+def test_extreme_declarations_edge_rows(spark):
+    # Made-up declarations: a tie at the maximum, copies of the chosen id with
+    # different flows, a null year, a year whose amounts are all null, and a
+    # year with a single value that is both its maximum and its minimum.
+    D = Decimal
+    rows = [
+        _record(7, "B", "Export", D("9.00"), 1, year=2001),
+        _record(3, "A", "Import", D("9.00"), 1, year=2001),
+        _record(3, "A", "Export", D("9.00"), 2, year=2001),
+        _record(5, "C", "Export", D("-1.00"), 1, year=2001),
+        _record(6, "D", "Export", D("4.00"), 1, year=None),
+        _record(8, "E", "Export", None, 1, year=2002),
+        _record(9, "F", None, D("2.50"), 1, year=2003),
+    ]
+    got = quality.extreme_declarations_by_year(spark.createDataFrame(rows, TRADE_RECORDS_SCHEMA))
+    assert_same_rows(
+        got,
+        [
+            (2001, D("9.00"), 3, 3, "A", "010101", "Export", D("-1.00"), 1, 5, "C", "010101", "Export"),
+            (None, D("4.00"), 1, 6, "D", "010101", "Export", D("4.00"), 1, 6, "D", "010101", "Export"),
+            (2003, D("2.50"), 1, 9, "F", "010101", None, D("2.50"), 1, 9, "F", "010101", None),
+        ],
+    )

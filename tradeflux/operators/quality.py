@@ -1,7 +1,7 @@
 """Data-quality reviews of landed declarations, run before the reports count them.
 
 The reports take rows as delivered, so repeated deliveries count each time and
-variant spellings of a label are separate groups. These two reviews size both
+variant spellings of a label are separate groups. Two reviews size both
 effects so they can be fixed where the data comes from:
 
 * ``duplicate_deliveries``: every delivered line id (``record_id``) that
@@ -12,6 +12,10 @@ effects so they can be fixed where the data comes from:
   its group's usual spelling only by letter case or surrounding spaces, with
   the rows behind each spelling.
 
+A third review traces the extremes the reports print back to the declarations
+that hold them (``extreme_declarations_by_year``), so outlying values can be
+checked against their source.
+
 Each has a reference statement in SQL over a view named ``trade_records``.
 """
 
@@ -20,6 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflux.operators.joins import join_with_small
+from tradeflux.session import checkpoint_root
+
 # The declared values of a delivered line: every column but its id and its
 # arrival time. Two copies of a line are the same version when these agree.
 DECLARED_VALUE_COLUMNS = [
@@ -160,3 +167,110 @@ LABEL_VARIANTS_SQL = (
     "SELECT field, label, canonical_label, n_rows, n_canonical_rows FROM ranked "
     "WHERE label <> canonical_label"
 )
+
+
+# Fields shown for the declaration that holds an extreme.
+DECLARATION_FIELDS = ["country_or_area", "comm_code", "flow"]
+
+
+def extreme_declarations_by_year(records: DataFrame) -> DataFrame:
+    """Per year, the declarations that hold the year's largest and smallest value.
+
+    One row per year (a null year is one group) that has a non-null
+    ``trade_usd``: ``max_amount``, ``n_max_rows`` (rows holding it), and the
+    holder with the smallest ``record_id`` (``max_record_id``,
+    ``max_country``, ``max_comm_code``, ``max_flow``), then the same for the
+    minimum. Copies of the chosen ``record_id`` that differ in those fields
+    are settled by the smallest (country, code, flow) in byte order, nulls
+    first.
+
+    Every step over the declarations is a hash aggregation or a broadcast of
+    one row per year (size checked), so a year or a value held by a large share
+    of rows is combined map-side: (1) per year the largest and smallest value;
+    (2) the rows holding one of them; (3) per year and side the number of such
+    rows and the smallest id; (4) the fields of that id, where only copies of
+    one delivered line remain.
+    """
+    valued = records.where(F.col("trade_usd").isNotNull()).select(
+        "record_id", "year", "trade_usd", *DECLARATION_FIELDS
+    )
+    extremes = valued.groupBy("year").agg(
+        F.max("trade_usd").alias("max_amount"), F.min("trade_usd").alias("min_amount")
+    )
+    keyed = extremes.select(F.col("year").alias("x_year"), "max_amount", "min_amount")
+    joined = join_with_small(
+        valued, keyed, F.col("year").eqNullSafe(F.col("x_year")), "inner", row_bytes=64
+    )
+    sides = F.filter(
+        F.array(
+            F.when(F.col("trade_usd") == F.col("max_amount"), F.lit("max")),
+            F.when(F.col("trade_usd") == F.col("min_amount"), F.lit("min")),
+        ),
+        lambda side: side.isNotNull(),
+    )
+    # The rows holding an extreme are read three times below; a reliable
+    # checkpoint computes them once and cuts the lineage back to the scan.
+    checkpoint_root(records.sparkSession)
+    holders = (
+        joined.where((F.col("trade_usd") == F.col("max_amount")) | (F.col("trade_usd") == F.col("min_amount")))
+        .select("record_id", "year", "trade_usd", *DECLARATION_FIELDS, F.explode(sides).alias("side"))
+        .checkpoint(eager=True)
+    )
+    chosen = holders.groupBy("year", "side").agg(
+        F.max("trade_usd").alias("amount"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("record_id").alias("record_id"),
+    )
+    # The rows of the chosen ids: copies of one delivered line per year and side.
+    ids = chosen.select(F.col("year").alias("c_year"), F.col("side").alias("c_side"), F.col("record_id").alias("c_id"))
+    copies = holders.join(
+        ids,
+        F.col("year").eqNullSafe(F.col("c_year")) & (F.col("side") == F.col("c_side"))
+        & (F.col("record_id") == F.col("c_id")),
+        "left_semi",
+    )
+    fields = copies.groupBy("year", "side").agg(F.min(F.struct(*DECLARATION_FIELDS)).alias("holder")).select(
+        F.col("year").alias("f_year"), F.col("side").alias("f_side"), "holder"
+    )
+    per_side = chosen.join(
+        fields, F.col("year").eqNullSafe(F.col("f_year")) & (F.col("side") == F.col("f_side"))
+    )
+    outputs = {
+        "amount": "{}_amount",
+        "n_rows": "n_{}_rows",
+        "record_id": "{}_record_id",
+        "holder.country_or_area": "{}_country",
+        "holder.comm_code": "{}_comm_code",
+        "holder.flow": "{}_flow",
+    }
+    # Two rows per year, one per side, folded into one.
+    folded = per_side.groupBy("year").agg(
+        *[
+            F.max(F.when(F.col("side") == side, F.col(source))).alias(name.format(side))
+            for side in ("max", "min")
+            for source, name in outputs.items()
+        ]
+    )
+    return folded
+
+
+def _extreme_holder_sql(side: str, order: str) -> str:
+    nulls = "NULLS FIRST"
+    return (
+        f"{side} AS (SELECT year, trade_usd AS {side}_amount, count(*) OVER (PARTITION BY year) AS n_{side}_rows, "
+        f"record_id AS {side}_record_id, country_or_area AS {side}_country, comm_code AS {side}_comm_code, "
+        f"flow AS {side}_flow, row_number() OVER (PARTITION BY year ORDER BY record_id, country_or_area {nulls}, "
+        f"comm_code {nulls}, flow {nulls}) AS rn FROM trade_records t WHERE trade_usd = "
+        f"(SELECT {order}(trade_usd) FROM trade_records u WHERE u.year IS NOT DISTINCT FROM t.year))"
+    )
+
+
+EXTREME_DECLARATIONS_BY_YEAR_SQL = (
+    "WITH "
+    + _extreme_holder_sql("max", "max")
+    + ", "
+    + _extreme_holder_sql("min", "min")
+    + " SELECT max.year, max_amount, n_max_rows, max_record_id, max_country, max_comm_code, max_flow, "
+    "min_amount, n_min_rows, min_record_id, min_country, min_comm_code, min_flow "
+    "FROM max JOIN min ON max.year IS NOT DISTINCT FROM min.year WHERE max.rn = 1 AND min.rn = 1"
+)

@@ -150,6 +150,10 @@ def label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.label_variants(_records(spark, folder))
 
 
+def extreme_declarations_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.extreme_declarations_by_year(_records(spark, folder))
+
+
 # --- validated reading of delivered files -----------------------------------
 
 
