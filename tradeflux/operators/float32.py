@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflux.session import checkpoint_root
+
 
 REPORTS = [
     "country_count",
@@ -63,8 +65,14 @@ def _mean(summary: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def float32_report_lines(tx: DataFrame, country: str, year: int, flow: str = "Export") -> DataFrame:
-    """``report, line_no, line`` of the eight reports in their float32 rendering."""
-    summary = summarize_float32(tx)
+    """``report, line_no, line`` of the eight reports in their float32 rendering.
+
+    The eight reports re-aggregate one summary (one row per year, reporter,
+    chapter and flow, bounded by the label domain); it is checkpointed once so
+    the declarations are scanned once, not once per report.
+    """
+    checkpoint_root(tx.sparkSession)
+    summary = summarize_float32(tx).checkpoint(eager=True)
     of_country = summary.where(F.col("country") == F.lit(country))
     count = F.sum("n").alias("n_transactions")
     extremes = [F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount")]
