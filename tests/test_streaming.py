@@ -79,3 +79,30 @@ def test_stream_ingest_survives_restart(spark, scratch):
     assert sorted_rows(table.collect()) == sorted_rows(feed.read_transactions(lines).collect())
     quarantine = stream_feed.read_quarantine(spark, f"{scratch}/q/quarantine")
     assert sorted_rows(quarantine.collect()) == sorted_rows(feed.quarantine_bad_lines(lines).collect())
+
+
+def test_replayed_batches_are_written_once(spark, scratch):
+    # A batch replayed after a failure between publishing and committing the
+    # stream's progress must not append its rows again.
+    lines = tables.read_feed_lines(spark, f"{scale_folder('odd')}/trade_feed_lines.parquet")
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    stream_feed._append_batch(lines, table, quarantine, 7)
+    stream_feed._append_batch(lines, table, quarantine, 7)
+    got = stream_feed.read_table(spark, table)
+    assert sorted_rows(got.collect()) == sorted_rows(feed.read_transactions(lines).collect())
+    assert stream_feed.read_quarantine(spark, quarantine).count() == feed.quarantine_bad_lines(lines).count()
+
+    # Only the quarantine half was lost: the replay restores it and leaves the table alone.
+    import shutil
+
+    shutil.rmtree(f"{quarantine}/batch_id=7")
+    stream_feed._append_batch(lines, table, quarantine, 7)
+    assert stream_feed.read_table(spark, table).count() == got.count()
+    assert stream_feed.read_quarantine(spark, quarantine).count() == feed.quarantine_bad_lines(lines).count()
+
+    publish = stream_aggregates._publish_snapshot(f"{scratch}/snapshots")
+    counts = reports.count_by_flow(tables.transactions_from_records(
+        tables.read_trade_records(spark, f"{scale_folder('odd')}/trade_records.parquet")))
+    publish(counts, 3)
+    publish(counts, 3)
+    assert [n for n in os.listdir(f"{scratch}/snapshots") if not n.startswith((".", "_"))] == ["batch-000000000003"]
