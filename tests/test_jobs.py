@@ -196,3 +196,21 @@ def test_command_line_job_on_delivered_files(spark, scratch, feed_path, expected
     part = next(n for n in os.listdir(f"{scratch}/flow") if n.startswith("part-"))
     with open(f"{scratch}/flow/{part}", encoding="utf-8") as fh:
         assert fh.read() == "".join(line + "\n" for line in expected["flow_count"])
+
+
+def test_incremental_load_from_the_command_line(spark, scratch):
+    import subprocess
+    import sys
+
+    feed_path = f"{scale_folder('sf0.001')}/trade_feed_lines.parquet"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
+    command = [sys.executable, "-m", "tradeflux.plans.ingest", "incremental", "--input", feed_path,
+               "--root", f"{scratch}/loaded"]
+    # A first run that stops after three batches, then a run that finishes.
+    for extra in (["--max-batches", "3"], []):
+        result = subprocess.run(command + extra, cwd=repo, capture_output=True, text=True, timeout=600, env=env)
+        assert result.returncode == 0, result.stderr[-2000:]
+    loaded = ingest.read_incremental(spark, f"{scratch}/loaded")
+    expected = feed.read_transactions(tables.read_feed_lines(spark, feed_path))
+    assert sorted_rows(loaded.collect()) == sorted_rows(expected.collect())

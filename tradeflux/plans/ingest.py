@@ -224,3 +224,41 @@ def ingest_incrementally(lines: DataFrame, root: str, max_batches: int | None =
         files.publish(spark, staged, f"{root}/table/{_escaped(batch)}")
     files.discard_staging(spark, run)
     return read_incremental(spark, root)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m tradeflux.plans.ingest {full,incremental} --input PATH --root FOLDER``.
+
+    ``full`` publishes a new snapshot of the whole input; ``incremental`` appends
+    the batches not yet committed under ``FOLDER`` (run it again after a stop).
+    ``PATH`` is a Parquet table of delivered lines (``--input-format lines``) or
+    the delivered text files (``--input-format files``, a folder or glob).
+    """
+    import argparse
+
+    from tradeflux.session import build_session, checkpoint_root
+    from tradeflux.sources import tables
+    from tradeflux.sources.delivered_files import read_delivered_lines
+
+    parser = argparse.ArgumentParser(description="Load delivered trade files into the transactions table.")
+    parser.add_argument("mode", choices=["full", "incremental"])
+    parser.add_argument("--input", required=True, help="delivered lines (Parquet) or delivered files")
+    parser.add_argument("--input-format", choices=["lines", "files"], default="lines")
+    parser.add_argument("--root", required=True, help="folder of the loaded table")
+    parser.add_argument("--max-batches", type=int, help="incremental: take at most this many pending batches")
+    args = parser.parse_args(argv)
+
+    spark = build_session()
+    checkpoint_root(spark)
+    if args.input_format == "lines":
+        lines = tables.read_feed_lines(spark, args.input)
+    else:
+        lines = read_delivered_lines(spark, args.input)
+    if args.mode == "full":
+        ingest_to_table(lines, args.root)
+    else:
+        ingest_incrementally(lines, args.root, max_batches=args.max_batches)
+
+
+if __name__ == "__main__":
+    main()
