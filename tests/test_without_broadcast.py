@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, scale_folder, sorted_rows
 from plain_feed_reading import parse
 from test_text_reports import _expected_compaction
@@ -77,3 +79,18 @@ def test_line_numbers_with_shuffled_split_join(spark, scratch):
         got = [(r.file_path.rsplit("/", 1)[-1], r.line_no, r.line) for r in df.collect()]
     want = [(name, i + 1, line) for name, lines in expected.items() for i, line in enumerate(lines)]
     assert sorted(got) == sorted(want)
+
+
+def test_small_side_is_measured_before_broadcasting(spark):
+    from tradeflux.operators.joins import join_with_small, measured_bytes
+
+    # Made-up rows: a multi-byte character and a null string.
+    small = spark.createDataFrame([("abc", 1), ("é", 2), (None, 3)], "k string, v int")
+    assert measured_bytes(small) == 3 * (32 + 8) + 3 + 2
+    big = spark.range(100).select(F.when(F.col("id") % 2 == 0, "abc").otherwise("é").alias("k"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert "BroadcastHashJoin" in _plan(join_with_small(big, small, "k"))
+    with settings(spark, {**NO_BROADCAST, "spark.sql.autoBroadcastJoinThreshold": "100"}):
+        joined = join_with_small(big, small, "k")
+        assert "BroadcastHashJoin" not in _plan(joined)
+        assert joined.count() == 100

@@ -1,11 +1,12 @@
 """Joining a large DataFrame with a small one whose size is measured first.
 
 Broadcasting the small side avoids shuffling the large one, but only a side of
-known, bounded size may be broadcast. ``join_with_small`` counts the small
-side's rows (a cheap job: only the columns its filters need are read) and
-broadcasts it when ``rows * row_bytes`` fits the session's broadcast
-threshold. Beyond that it falls back to an ordinary shuffle join, where
-adaptive execution splits the partitions of hot keys.
+known, bounded size may be broadcast. ``join_with_small`` measures the small
+side with one aggregation (its rows, and the UTF-8 bytes of its string
+columns; other columns count at a fixed width) and broadcasts it when that
+size fits the session's broadcast threshold. Beyond that it falls back to an
+ordinary shuffle join, where adaptive execution splits the partitions of hot
+keys.
 """
 
 from __future__ import annotations
@@ -14,9 +15,15 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _UNITS = {"": 1, "b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
 
+# Per row of a broadcast hash table: row header and hash-map entry.
+ROW_OVERHEAD_BYTES = 32
+# Per non-string column (numbers, dates, small fixed-width values).
+FIXED_COLUMN_BYTES = 8
+
 
 def broadcast_threshold(df: DataFrame) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes (negative: disabled)."""
@@ -27,9 +34,21 @@ def broadcast_threshold(df: DataFrame) -> int:
     return int(match.group(1)) * _UNITS.get(match.group(2), 1)
 
 
-def join_with_small(big: DataFrame, small: DataFrame, on, how: str = "inner", row_bytes: int = 256) -> DataFrame:
+def measured_bytes(df: DataFrame) -> int:
+    """Approximate in-memory size of ``df``: one aggregation, one result row."""
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    others = len(df.schema.fields) - len(strings)
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"b{i}") for i, c in enumerate(strings)],
+    ).first()
+    n = row["n"]
+    return n * (ROW_OVERHEAD_BYTES + FIXED_COLUMN_BYTES * others) + sum(row[f"b{i}"] for i in range(len(strings)))
+
+
+def join_with_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` only when its measured size fits."""
     limit = broadcast_threshold(big)
-    if limit > 0 and small.count() * row_bytes <= limit:
+    if limit > 0 and measured_bytes(small) <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

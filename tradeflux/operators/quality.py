@@ -199,7 +199,7 @@ def extreme_declarations_by_year(records: DataFrame) -> DataFrame:
     )
     keyed = extremes.select(F.col("year").alias("x_year"), "max_amount", "min_amount")
     joined = join_with_small(
-        valued, keyed, F.col("year").eqNullSafe(F.col("x_year")), "inner", row_bytes=64
+        valued, keyed, F.col("year").eqNullSafe(F.col("x_year")), "inner"
     )
     sides = F.filter(
         F.array(

@@ -56,7 +56,7 @@ def text_parts_lines(parts: DataFrame, separator: str | None = None) -> DataFram
     sizes = included.select("dataset", "file_name", (F.size("lines") + extra).alias("n"))
     offsets = running_offsets(sizes, "dataset", ["file_name"], "n")
     with_offsets = join_with_small(
-        included, offsets.select("dataset", "file_name", "offset"), ["dataset", "file_name"], row_bytes=512
+        included, offsets.select("dataset", "file_name", "offset"), ["dataset", "file_name"]
     )
     lines = with_offsets.select(
         "dataset", "offset", F.posexplode("lines").alias("pos", "line")

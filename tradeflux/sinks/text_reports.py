@@ -113,7 +113,7 @@ def read_lines(spark: SparkSession, path: str | list[str], partition_columns: tu
     offsets = splits.select(
         "file_path", "block_start", "first_seq", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
-    return join_with_small(raw, offsets, ["file_path", "block_start"], row_bytes=512).select(
+    return join_with_small(raw, offsets, ["file_path", "block_start"]).select(
         "file_path",
         *partition_columns,
         (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),

@@ -8,9 +8,9 @@ value is found by its header name, per file.
 The plan is two scans of the lines and one join. Line 1 of every file becomes a
 small header row (field positions of the needed columns); every other
 non-empty line is split into fields and joined to its file's header row on
-``file_name``. The header side has one row per file; its rows are counted
-first and it is broadcast only when that count fits the broadcast budget, so
-the lines are not shuffled at all. Beyond the budget the join is a sort-merge
+``file_name``. The header side has one row per file; its size is measured
+first (rows and file-name bytes) and it is broadcast only when that size fits
+the broadcast threshold, so the lines are not shuffled at all. Beyond the budget the join is a sort-merge
 join, and adaptive execution splits the partition of a file that holds a large
 share of all lines. When whole files arrive one per row (archive members), the
 header travels in the same row and no join is needed (``member_lines_checked``).
@@ -42,9 +42,6 @@ SOURCE_COLUMNS = {
     "amount": "trade_usd",
 }
 
-# Broadcast size budget per header row (file name and seven integers).
-HEADER_ROW_BYTES = 256
-
 YEAR_PATTERN = r"^[+-]?[0-9]+$"
 AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 
@@ -141,7 +138,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         .select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
     )
     headers = file_headers(lines).drop("header")
-    return check_lines(join_with_small(data, headers, "file_name", "left", row_bytes=HEADER_ROW_BYTES))
+    return check_lines(join_with_small(data, headers, "file_name", "left"))
 
 
 def member_lines_checked(members: DataFrame) -> DataFrame:
