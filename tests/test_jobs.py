@@ -180,6 +180,22 @@ def test_delivered_files_validated_whole_or_in_splits(spark, scratch, feed_path,
     assert any(r.reason is None for r in got) and any(r.reason is not None for r in got)
 
 
+def test_delivered_file_names_are_plain_paths(spark, scratch):
+    from tradeflux.sources.delivered_files import checked_delivered_files
+
+    # Made-up deliveries whose names need escaping in a URI.
+    folder = f"{scratch}/in box/2024 01"
+    os.makedirs(folder)
+    names = ["a b.csv", "c%20d.csv", "e+f.csv", "é.csv"]
+    for name in names:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("country_or_area;year;flow;trade_usd;category\nA;2001;Export;5;01_a\n")
+    want = sorted(f"file:{folder}/{name}" for name in names)
+    for whole_file_bytes in (0, 1 << 30):
+        got = checked_delivered_files(spark, f"{scratch}/in box/*/*.csv", whole_file_bytes)
+        assert sorted(r.file_name for r in got.collect()) == want
+
+
 def test_command_line_job_on_delivered_files(spark, scratch, feed_path, expected):
     import subprocess
     import sys
