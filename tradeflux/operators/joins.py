@@ -1,10 +1,10 @@
 """Joining a large DataFrame with a small one whose size is measured first.
 
 Broadcasting the small side avoids shuffling the large one, but only a side of
-known, bounded size may be broadcast. ``join_with_small`` measures the small
-side with one aggregation (its rows, and the UTF-8 bytes of its string
-columns; other columns count at a fixed width) and broadcasts it when that
-size fits the session's broadcast threshold. Beyond that it falls back to an
+known, bounded size may be broadcast. ``join_with_small`` materialises the small
+side once (a reliable checkpoint), measures it with one aggregation (its rows,
+and the UTF-8 bytes of its string columns; other columns count at a fixed
+width) and broadcasts it when that size fits the session's broadcast threshold. Beyond that it falls back to an
 ordinary shuffle join, where adaptive execution splits the partitions of hot
 keys.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeflux.session import checkpoint_root
+
 _UNITS = {"": 1, "b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
 
 # Per row of a broadcast hash table: row header and hash-map entry.
@@ -47,7 +49,15 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def join_with_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` only when its measured size fits."""
+    """``big.join(small, on, how)``, broadcasting ``small`` only when its measured size fits.
+
+    ``small`` is typically an aggregate or a filter over the same large input
+    as ``big``. It is computed once, into a reliable checkpoint, and both the
+    measurement and the join read that checkpoint, so the large input is not
+    scanned again to build it.
+    """
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
     limit = broadcast_threshold(big)
     if limit > 0 and measured_bytes(small) <= limit:
         return big.join(F.broadcast(small), on, how)
