@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tradeflux.functions.delimited import split_fields, strip_bom, strip_line_end
 from tradeflux.operators.joins import join_with_small
+from tradeflux.session import checkpoint_root
 from tradeflux.schema import AMOUNT_TYPE, EXPECTED_FEED_COLUMNS, PARSED_COLUMNS
 
 # Source column for each output value.
@@ -130,15 +131,18 @@ def check_lines(data: DataFrame) -> DataFrame:
     )
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line of ``lines`` with its typed values and verdict."""
+def checked_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every non-empty data line of ``lines`` with its typed values and verdict.
+
+    ``headers`` is ``file_headers(lines)`` when the caller has it already.
+    """
     data = (
         _cleaned(lines)
         .where((F.col("line_no") > 1) & (F.col("text") != ""))
         .select("file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"))
     )
-    headers = file_headers(lines).drop("header")
-    return check_lines(join_with_small(data, headers, "file_name", "left"))
+    positions = (headers if headers is not None else file_headers(lines)).drop("header")
+    return check_lines(join_with_small(data, positions, "file_name", "left"))
 
 
 def member_lines_checked(members: DataFrame) -> DataFrame:
@@ -230,8 +234,14 @@ def split_valid_and_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def feed_file_header_check(lines: DataFrame, expected: list[str] = EXPECTED_FEED_COLUMNS) -> DataFrame:
-    """Per delivered file: header fields, missing and extra names, data and valid line counts."""
-    counts = checked_lines(lines).groupBy("file_name").agg(
+    """Per delivered file: header fields, missing and extra names, data and valid line counts.
+
+    The header table is built once (a checkpoint) and serves both the
+    validation and the header columns of the result.
+    """
+    checkpoint_root(lines.sparkSession)
+    headers = file_headers(lines).checkpoint(eager=True)
+    counts = checked_lines(lines, headers).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_data_lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid_lines"),
     )
@@ -240,8 +250,7 @@ def feed_file_header_check(lines: DataFrame, expected: list[str] = EXPECTED_FEED
     # A file appears on the header side, the count side or both (a header-only
     # file has no data lines; a file without line 1 has no header).
     return (
-        file_headers(lines)
-        .select("file_name", "header")
+        headers.select("file_name", "header")
         .join(counts, "file_name", "full")
         .select(
             "file_name",
