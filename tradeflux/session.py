@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove a job's checkpoint files once nothing refers to them any more, so a
+    # long-running session (a stream checkpointing per micro-batch) does not
+    # accumulate them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
