@@ -87,6 +87,8 @@ def test_small_side_is_measured_before_broadcasting(spark):
     # Made-up rows: a multi-byte character and a null string.
     small = spark.createDataFrame([("abc", 1), ("é", 2), (None, 3)], "k string, v int")
     assert measured_bytes(small) == 3 * (32 + 8) + 3 + 2
+    nested = spark.createDataFrame([(["ab", "c"], 1)], "a array<string>, v int")
+    assert measured_bytes(nested) == 32 + 8 + len('["ab","c"]')
     big = spark.range(100).select(F.when(F.col("id") % 2 == 0, "abc").otherwise("é").alias("k"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert "BroadcastHashJoin" in _plan(join_with_small(big, small, "k"))

@@ -3,8 +3,8 @@
 Broadcasting the small side avoids shuffling the large one, but only a side of
 known, bounded size may be broadcast. ``join_with_small`` materialises the small
 side once (a reliable checkpoint), measures it with one aggregation (its rows,
-and the UTF-8 bytes of its string columns; other columns count at a fixed
-width) and broadcasts it when that size fits the session's broadcast threshold. Beyond that it falls back to an
+the bytes of its string and binary columns, the JSON length of nested ones;
+other columns count at a fixed width) and broadcasts it when that size fits the session's broadcast threshold. Beyond that it falls back to an
 ordinary shuffle join, where adaptive execution splits the partitions of hot
 keys.
 """
@@ -36,16 +36,28 @@ def broadcast_threshold(df: DataFrame) -> int:
     return int(match.group(1)) * _UNITS.get(match.group(2), 1)
 
 
+def _variable_bytes(field: T.StructField):
+    """Bytes of one value of a variable-width column, or None for a fixed-width one."""
+    column = F.col(field.name)
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.octet_length(column)
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        # Nested values are estimated by the length of their JSON text.
+        return F.octet_length(F.to_json(column))
+    return None
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Approximate in-memory size of ``df``: one aggregation, one result row."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    others = len(df.schema.fields) - len(strings)
+    variable = [(f, _variable_bytes(f)) for f in df.schema.fields]
+    sized = [size for _, size in variable if size is not None]
+    fixed = len(variable) - len(sized)
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"b{i}") for i, c in enumerate(strings)],
+        *[F.coalesce(F.sum(size), F.lit(0)).alias(f"b{i}") for i, size in enumerate(sized)],
     ).first()
     n = row["n"]
-    return n * (ROW_OVERHEAD_BYTES + FIXED_COLUMN_BYTES * others) + sum(row[f"b{i}"] for i in range(len(strings)))
+    return n * (ROW_OVERHEAD_BYTES + FIXED_COLUMN_BYTES * fixed) + sum(row[f"b{i}"] for i in range(len(sized)))
 
 
 def join_with_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
