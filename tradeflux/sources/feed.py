@@ -8,11 +8,11 @@ value is found by its header name, per file.
 The plan is two scans of the lines and one join. Line 1 of every file becomes a
 small header row (field positions of the needed columns); every other
 non-empty line is split into fields and joined to its file's header row on
-``file_name``. The header side has one row per file; its size is measured
-first (rows and file-name bytes) and it is broadcast only when that size fits
-the broadcast threshold, so the lines are not shuffled at all. Beyond the budget the join is a sort-merge
-join, and adaptive execution splits the partition of a file that holds a large
-share of all lines. When whole files arrive one per row (archive members), the
+``file_name``. The header side has one row per file; it is built once into a
+checkpoint, measured (rows and file-name bytes) and broadcast only when that
+size fits the broadcast threshold, so the lines are not shuffled at all.
+Beyond the threshold the join is a sort-merge join, and adaptive execution
+splits the partition of a file that holds a large share of all lines. When whole files arrive one per row (archive members), the
 header travels in the same row and no join is needed (``member_lines_checked``).
 Splitting, validation and typing are built-in column expressions; no Python
 runs per line.
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from tradeflux.functions.delimited import split_fields, strip_bom, strip_line_end
 from tradeflux.operators.joins import join_with_small
-from tradeflux.session import checkpoint_root
 from tradeflux.schema import AMOUNT_TYPE, EXPECTED_FEED_COLUMNS, PARSED_COLUMNS
+from tradeflux.session import checkpoint_root
 
 # Source column for each output value.
 SOURCE_COLUMNS = {
