@@ -106,3 +106,21 @@ def test_replayed_batches_are_written_once(spark, scratch):
     publish(counts, 3)
     publish(counts, 3)
     assert [n for n in os.listdir(f"{scratch}/snapshots") if not n.startswith((".", "_"))] == ["batch-000000000003"]
+
+
+def test_stream_ingest_from_the_command_line(spark, scratch):
+    import subprocess
+    import sys
+
+    lines = tables.read_feed_lines(spark, f"{scale_folder('sf0.001')}/trade_feed_lines.parquet")
+    _deliver(lines, f"{scratch}/incoming", 3, "file_name")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
+    command = [sys.executable, "-m", "tradeflux.streaming.feed", "--source", f"{scratch}/incoming",
+               "--root", f"{scratch}/q", "--glob", "*.parquet", "--available-now"]
+    # A second run finds nothing new and appends nothing.
+    for _ in range(2):
+        result = subprocess.run(command, cwd=repo, capture_output=True, text=True, timeout=600, env=env)
+        assert result.returncode == 0, result.stderr[-2000:]
+    table = stream_feed.read_table(spark, f"{scratch}/q/table")
+    assert sorted_rows(table.collect()) == sorted_rows(feed.read_transactions(lines).collect())

@@ -96,3 +96,39 @@ def run_ingest(spark: SparkSession, source_folder: str, root: str, file_glob: st
     query = start_ingest(lines, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
     query.awaitTermination()
     return read_table(spark, f"{root}/table")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m tradeflux.streaming.feed --source FOLDER --root FOLDER``.
+
+    Keeps ingesting the delivered-lines Parquet files arriving in ``--source``
+    into ``ROOT/table`` (rejected lines into ``ROOT/quarantine``, progress in
+    ``ROOT/checkpoint``). With ``--available-now`` it ingests what has arrived
+    and stops, which suits a scheduled run; otherwise it triggers every
+    ``--every`` until stopped. A restart with the same root resumes exactly
+    where the last run committed.
+    """
+    import argparse
+
+    from tradeflux.session import build_session
+
+    parser = argparse.ArgumentParser(description="Continuously ingest delivered trade files.")
+    parser.add_argument("--source", required=True, help="folder receiving Parquet files of delivered lines")
+    parser.add_argument("--root", required=True, help="folder of the table, quarantine and progress")
+    parser.add_argument("--glob", help="only files whose name matches this pattern")
+    parser.add_argument("--max-files-per-trigger", type=int)
+    parser.add_argument("--available-now", action="store_true", help="ingest what has arrived, then stop")
+    parser.add_argument("--every", default="1 minute", help="trigger interval when running continuously")
+    args = parser.parse_args(argv)
+
+    spark = build_session()
+    lines = line_stream(spark, args.source, args.glob, args.max_files_per_trigger)
+    query = start_ingest(
+        lines, f"{args.root}/table", f"{args.root}/quarantine", f"{args.root}/checkpoint",
+        available_now=args.available_now, processing_time=None if args.available_now else args.every,
+    )
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
