@@ -124,3 +124,21 @@ def test_stream_ingest_from_the_command_line(spark, scratch):
         assert result.returncode == 0, result.stderr[-2000:]
     table = stream_feed.read_table(spark, f"{scratch}/q/table")
     assert sorted_rows(table.collect()) == sorted_rows(feed.read_transactions(lines).collect())
+
+
+def test_stream_report_from_the_command_line(spark, scratch, records):
+    import subprocess
+    import sys
+
+    _deliver(records, f"{scratch}/incoming", 2, "record_id")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
+    result = subprocess.run(
+        [sys.executable, "-m", "tradeflux.streaming.aggregates", "count_by_flow", "--source", f"{scratch}/incoming",
+         "--root", f"{scratch}/q", "--glob", "*.parquet", "--available-now"],
+        cwd=repo, capture_output=True, text=True, timeout=600, env=env,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    schema = BATCH["count_by_flow"](records).schema
+    latest = stream_aggregates.latest_result(spark, f"{scratch}/q/snapshots", schema)
+    assert sorted_rows(latest.collect()) == sorted_rows(BATCH["count_by_flow"](records).collect())

@@ -170,3 +170,22 @@ def test_running_offsets_spread_over_partitions(spark):
             total = 0
         assert got[(g, k)] == total
         total += n
+
+
+def test_compaction_from_the_command_line(spark, scratch):
+    import subprocess
+    import sys
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for name, text in {"part-00001": "c\nd\n", "part-00000": "a\nb", "_SUCCESS": ""}.items():
+        with open(f"{src}/{name}", "w") as fh:
+            fh.write(text)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
+    result = subprocess.run(
+        [sys.executable, "-m", "tradeflux.plans.compaction", src, f"{scratch}/dst", "--separator=--"],
+        cwd=repo, capture_output=True, text=True, timeout=600, env=env,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert _bytes(f"{scratch}/dst") == b"a\nb\n--\nc\nd\n--\n"

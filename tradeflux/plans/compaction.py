@@ -149,3 +149,28 @@ def compact_folder(spark: SparkSession, source: str, target: str, separator: str
     lines_out = ordered.select(F.col("name").alias("sort_1"), F.col("line_no").alias("sort_2"), "line")
     text_reports.write_lines(lines_out, target)
     return text_reports.read_report(spark, target)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m tradeflux.plans.compaction SOURCE TARGET [--separator TEXT]``.
+
+    Compacts the part files of folder ``SOURCE`` into one file in the new
+    folder ``TARGET``; the source is left in place.
+    """
+    import argparse
+
+    from tradeflux.session import build_session, checkpoint_root
+
+    parser = argparse.ArgumentParser(description="Compact a many-part text folder into one file.")
+    parser.add_argument("source", help="folder of part files")
+    parser.add_argument("target", help="folder to create, holding the single compacted file")
+    parser.add_argument("--separator", help="a line written after every included file (--separator=-- for one starting with a dash)")
+    args = parser.parse_args(argv)
+
+    spark = build_session()
+    checkpoint_root(spark)
+    compact_folder(spark, args.source, args.target, separator=args.separator)
+
+
+if __name__ == "__main__":
+    main()
