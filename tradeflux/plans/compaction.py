@@ -164,7 +164,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Compact a many-part text folder into one file.")
     parser.add_argument("source", help="folder of part files")
     parser.add_argument("target", help="folder to create, holding the single compacted file")
-    parser.add_argument("--separator", help="a line written after every included file (--separator=-- for one starting with a dash)")
+    parser.add_argument(
+        "--separator",
+        help="a line written after every included file (--separator=-- for one starting with a dash)",
+    )
     args = parser.parse_args(argv)
 
     spark = build_session()
