@@ -99,3 +99,27 @@ def test_extremes_equal_plain_max_and_min(spark, generated):
     all_values = [a for *_, a in data if a is not None]
     overall = reports.extremes_overall(tx).first()
     assert tuple(overall) == (max(all_values, default=None), min(all_values, default=None), len(data))
+
+
+# Field text: letters, spaces, separators and quotes, never a line break.
+field_text = st.text(alphabet=st.sampled_from(list('ab ;"é\t,')), max_size=8)
+
+
+@PROPERTY
+@given(rows=st.lists(st.lists(field_text, min_size=1, max_size=6), min_size=1, max_size=25))
+def test_split_fields_reads_what_a_csv_writer_wrote(spark, rows):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from tradeflux.functions.delimited import split_fields
+
+    lines = []
+    for fields in rows:
+        out = io.StringIO()
+        csv.writer(out, delimiter=";", quotechar='"', lineterminator="\n").writerow(fields)
+        lines.append(out.getvalue()[:-1])
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.fields for r in df.select("i", split_fields(F.col("line")).alias("fields")).collect()}
+    assert [got[i] for i in range(len(rows))] == rows
