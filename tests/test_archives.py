@@ -146,3 +146,29 @@ def test_archives_of_the_delivered_tables(spark):
         except tarfile.TarError:
             pass
     assert sorted(tuple(r) for r in manifest) == sorted(expected)
+
+
+def _report_text(folder):
+    import glob
+    import os
+
+    parts = sorted(p for p in glob.glob(os.path.join(folder, "*")) if not os.path.basename(p).startswith(("_", ".")))
+    return "".join(open(p, encoding="utf-8").read() for p in parts)
+
+
+@pytest.mark.parametrize("source", ["made_up", "sf0.01"])
+def test_year_report_and_unreadable_list_from_one_pass(spark, scratch, delivered, source):
+    if source == "made_up":
+        given = delivered
+    else:
+        given = tables.read_archives(spark, f"{scale_folder('sf0.01')}/trade_archives.parquet")
+    back = archived.archived_year_report(spark, given, f"{scratch}/years", unreadable_target=f"{scratch}/bad")
+    counts = {}
+    for r in archived.archived_transactions(given).collect():
+        counts[r.year] = counts.get(r.year, 0) + 1
+    year_lines = [f"{'' if y is None else y}\t{n}" for y, n in sorted(counts.items(), key=lambda kv: (kv[0] is not None, kv[0] or 0))]
+    assert [r.line for r in back.orderBy("line_no").collect()] == year_lines
+    assert _report_text(f"{scratch}/years") == "".join(line + "\n" for line in year_lines)
+    bad = sorted((r.archive_id, r.archive_path) for r in archives.unreadable_archives(given).collect())
+    assert bad, "some archives cannot be read"
+    assert _report_text(f"{scratch}/bad") == "".join(f"{i}\t{p}\n" for i, p in bad)

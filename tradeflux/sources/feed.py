@@ -145,11 +145,16 @@ def checked_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
     return check_lines(join_with_small(data, positions, "file_name", "left"))
 
 
-def member_lines_checked(members: DataFrame) -> DataFrame:
+def member_lines_checked(members: DataFrame, status_line: Column | None = None) -> DataFrame:
     """Validate whole files given one per row as ``file_name, text`` (the file's full text).
 
     The header is line 1 of the same row, so no join is needed: each file is
     split into lines where it lies, its header parsed once and carried along.
+
+    ``status_line``, when given and not null for a row, replaces that row's
+    lines by one line numbered 0 holding its value (never valid). It lets
+    rows that are not files, such as the status of an unreadable archive,
+    travel through the same plan as the files.
     """
     parts = F.split(F.col("text"), "\n", -1)
     header_text = strip_bom(strip_line_end(F.get(parts, 0)))
@@ -166,6 +171,12 @@ def member_lines_checked(members: DataFrame) -> DataFrame:
         data_lines,
         lambda r: F.struct(r["line_no"].alias("line_no"), r["line"].alias("line"), split_fields(r["text"]).alias("fields")),
     )
+    if status_line is not None:
+        status = F.array(
+            F.struct(F.lit(0).cast("long").alias("line_no"), status_line.alias("line"),
+                     F.array().cast("array<string>").alias("fields"))
+        )
+        split = F.when(status_line.isNotNull(), status).otherwise(split)
     with_header = members.select("file_name", split.alias("lines"), split_fields(header_text).alias("header"))
     positioned = with_header.select("file_name", "lines", *header_positions())
     positions = [f"pos_{name}" for name in SOURCE_COLUMNS]
