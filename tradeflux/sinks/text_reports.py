@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tradeflux.functions.amounts import whole_number_text
 from tradeflux.operators.joins import join_with_small
+from tradeflux.session import checkpoint_root
 from tradeflux.sinks import files
 
 
@@ -85,16 +86,11 @@ def write_lines(lines: DataFrame, path: str, num_files: int = 1) -> None:
         raise
 
 
-def read_lines(spark: SparkSession, path: str | list[str], partition_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Lines of the text files under ``path`` as ``file_path, line_no, line``.
-
-    ``line_no`` is 1-based within each file. A large file is read in several
-    splits; each split's lines carry increasing ids from the scan, so a line's
-    number is the number of lines in earlier splits of its file plus its
-    position in its own split. Only one row per split is ever grouped.
-    ``partition_columns`` names string partition columns of the folder
-    (``name=value`` sub-folders) to keep alongside.
-    """
+def _numbered(spark: SparkSession, path: str | list[str],
+              partition_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(lines, splits)``: numbered lines as ``read_lines`` returns them, and
+    the per-split table (``file_path, block_start, first_seq, n, offset``)
+    they were numbered from, built once into a checkpoint."""
     # Lines end at LF only, so a carriage return inside a line is kept.
     reader = spark.read.option("lineSep", "\n")
     if partition_columns:
@@ -106,19 +102,36 @@ def read_lines(spark: SparkSession, path: str | list[str], partition_columns: tu
         F.col("value").alias("line"),
         *partition_columns,
     )
-    splits = raw.groupBy("file_path", "block_start").agg(
+    per_split = raw.groupBy("file_path", "block_start").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "file_path", "block_start", "first_seq", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
-    )
-    return join_with_small(raw, offsets, ["file_path", "block_start"]).select(
+    checkpoint_root(spark)
+    splits = per_split.select(
+        "file_path", "block_start", "first_seq", "n",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+    ).checkpoint(eager=True)
+    offsets = splits.select("file_path", "block_start", "first_seq", "offset")
+    lines = join_with_small(raw, offsets, ["file_path", "block_start"]).select(
         "file_path",
         *partition_columns,
         (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
         "line",
     )
+    return lines, splits
+
+
+def read_lines(spark: SparkSession, path: str | list[str], partition_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of the text files under ``path`` as ``file_path, line_no, line``.
+
+    ``line_no`` is 1-based within each file. A large file is read in several
+    splits; each split's lines carry increasing ids from the scan, so a line's
+    number is the number of lines in earlier splits of its file plus its
+    position in its own split. Only one row per split is ever grouped.
+    ``partition_columns`` names string partition columns of the folder
+    (``name=value`` sub-folders) to keep alongside.
+    """
+    return _numbered(spark, path, partition_columns)[0]
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -127,8 +140,9 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     Files are taken in ascending name order, so a report written as several
     files reads back as the single sorted report.
     """
-    per_file = read_lines(spark, path)
-    counts = per_file.groupBy("file_path").agg(F.max("line_no").alias("n"))
+    per_file, splits = _numbered(spark, path)
+    # Lines per file from the split table, so the files are not read again to count them.
+    counts = splits.groupBy("file_path").agg(F.sum("n").alias("n"))
     # One row per file of the report: the window sees only file names.
     before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("file_path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_offset"))
