@@ -71,3 +71,12 @@ def test_whole_file_validation_parses_each_file_once(spark, scratch):
         # One split for the header and one for the lines, no join and no shuffle.
         assert plan.count("regexp_extract_all") == 2
         assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_reviews_read_only_what_they_need(spark):
+    plan = _plan(fq.label_variants(spark, scale_folder("sf0.01")))
+    assert "ReadSchema: struct<country_or_area:string,flow:string,category:string>" in plan
+    # The declarations are scanned while the tie rows are checkpointed; the
+    # returned plan reads only that checkpoint.
+    plan = _plan(fq.extreme_declarations_by_year(spark, scale_folder("sf0.01")))
+    assert "FileScan parquet" not in plan
