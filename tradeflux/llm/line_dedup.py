@@ -87,7 +87,7 @@ def later_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         .withColumn("set_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    groups = group_similar(sets, percent, lambda pairs: _confirm(docs, sets, percent, pairs))
+    groups = group_similar(sets, percent, lambda pairs, few: _confirm(docs, sets, percent, pairs))
     named = sets.select("key", "key2", "set_id", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id")).checkpoint(eager=True)
     first = named.groupBy("component").agg(F.min("place").alias("first"))

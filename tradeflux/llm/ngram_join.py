@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tradeflux.llm.prefix_join import group_similar, prefix_length
+from tradeflux.operators.joins import join_with_small
 from tradeflux.session import checkpoint_root
 
 COUNTERS = 1 << 22
@@ -119,8 +120,8 @@ def _sign(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("doc_id", signed(F.col("text").cast("binary")).alias("_s")).select("doc_id", "_s.*")
 
 
-def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """The similar ones among ``pairs`` of set ids."""
+def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: DataFrame, few: bool) -> DataFrame:
+    """The similar ones among ``pairs`` of set ids. If they are ``few``, it may pay to measure and broadcast their ids."""
 
     def of(side: str, table: DataFrame, *columns: str) -> DataFrame:
         return table.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
@@ -154,9 +155,11 @@ def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: Data
             yield pa.array(found, pa.bool_())
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    firsts = wanted.select("first_id").distinct().hint("merge")
-    texts = texts.join(firsts, texts["doc_id"].eqNullSafe(firsts["first_id"]), "left_semi")
-    grams = texts.select(whole("text").alias("_s")).select("_s.*")
+    firsts = wanted.select("first_id").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    texts = join_with_small(texts, firsts, same, "left_semi") if few else texts.join(firsts.hint("merge"), same, "left_semi")
+    # Not deterministic for Spark: it would else move the join's null check, and this function, before the shuffle.
+    grams = texts.select(whole.asNondeterministic()("text").alias("_s")).select("_s.*")
     # Documents may share an id or a set: one row for each set.
     grams = grams.join(wanted, "set_key").groupBy("set_id").agg(F.first("grams").alias("grams")).checkpoint(eager=True)
     return (
@@ -178,10 +181,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sets = (
         signed.where("n > 0")
         .groupBy("set_key")
-        .agg(F.min("_row").alias("set_id"), F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix", "ranges")])
+        .agg(F.min("_row").alias("set_id"), F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "ranges")])
         .checkpoint(eager=True)
     )
-    groups = group_similar(sets, percent, lambda pairs: _confirm(docs, sets, n, percent, pairs))
+    # Of documents with equal sets, one is looked up.
+    looked_up = signed.select(F.col("_row").alias("set_id"), "n", "prefix").join(
+        sets.select("set_id").hint("merge"), "set_id", "left_semi"
+    )
+
+    def confirm(pairs: DataFrame, few: bool) -> DataFrame:
+        return _confirm(docs, sets, n, percent, pairs, few)
+
+    groups = group_similar(looked_up, percent, confirm)
     named = sets.select("set_key", "set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id")).checkpoint(eager=True)
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

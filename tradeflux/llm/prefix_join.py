@@ -37,13 +37,14 @@ def _may_match(percent: int, n: str, at: str, other_n: str, other_at: str) -> Co
 
 
 def group_similar(
-    sets: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]
+    sets: DataFrame, percent: int, confirm: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
     """``node, component`` of every set that is similar to another one.
 
     ``sets`` has ``set_id, n, prefix``: a number, the size, and the first
     ``prefix_length`` tokens as numbers. No two rows hold the same set. ``confirm`` takes
-    pairs ``a, b`` of ids, each pair once, and returns those that are similar.
+    pairs ``a, b`` of ids, each pair once, and returns those that are similar. It is called
+    twice; its second argument is true for the pairs left over from the first call.
     """
     checkpoint_root(sets.sparkSession)
     places = sets.select("set_id", F.col("n").cast("int"), F.posexplode("prefix").alias("at", "token"))
@@ -57,7 +58,7 @@ def group_similar(
         .checkpoint(eager=True)
     )
     near = lists.where(_may_match(percent, "n", "at", "other_n", "other_at"))
-    links = confirm(_pairs(near, "set_id", "other")).checkpoint(eager=True)
+    links = confirm(_pairs(near, "set_id", "other"), False).checkpoint(eager=True)
     groups = components(links).checkpoint(eager=True)
 
     def with_group(rows: DataFrame, node: str, out: str) -> DataFrame:
@@ -73,7 +74,7 @@ def group_similar(
         & (~F.col("other_apart") | (F.col("set_id") < F.col("other_set_id")))
         & _may_match(percent, "n", "at", "other_n", "other_at")
     )
-    more = confirm(_pairs(still, "set_id", "other_set_id"))
+    more = confirm(_pairs(still, "set_id", "other_set_id"), True)
     return components(links.union(more))
 
 
