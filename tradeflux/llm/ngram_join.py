@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tradeflux.llm.prefix_join import group_similar, prefix_length
-from tradeflux.operators.joins import join_with_small
 from tradeflux.session import checkpoint_root
 
 COUNTERS = 1 << 22
 SLICE = 1 << 14
 RANGES = 32
+#: Size of the map that thins out texts before they are joined; effective for some ten million candidates.
+MAP_BITS = 1 << 26
+PIECE_BITS = 1 << 15
 _word_hashes: dict[bytes, int] = {}
 _MAX_WORDS = 500_000
 
@@ -88,7 +90,7 @@ def count_ngrams(docs: DataFrame, n: int) -> bytes:
 
 
 def _sign(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document: ``doc_id, set_key, n, prefix, ranges``."""
+    """One row per document: ``doc_id, text_hash, set_key, n, prefix, ranges``."""
     shared = docs.sparkSession.sparkContext.broadcast(count_ngrams(docs, n))
 
     @arrow_udf("set_key binary, n int, prefix array<long>, ranges array<int>")
@@ -117,11 +119,40 @@ def _sign(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 names=["set_key", "n", "prefix", "ranges"],
             )
 
-    return docs.select("doc_id", signed(F.col("text").cast("binary")).alias("_s")).select("doc_id", "_s.*")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signed(F.col("text").cast("binary")).alias("_s")).select(
+        "doc_id", "text_hash", "_s.*"
+    )
+
+
+def _only_hashed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column``, a hash, is not in ``wanted``: a join's input made smaller.
+
+    The hashes in ``wanted`` set bits in a map of fixed size, which the driver gathers in
+    pieces of 4 KB and sends to all tasks. With more hashes than bits it lets most rows
+    through; the join decides in any case.
+    """
+    bit = F.pmod(F.col(column), F.lit(MAP_BITS)) + 1
+    pieces = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    # Spark's pieces are numbered from 1 and begin with bit 1.
+    found = {r["piece"]: bytes(r["bits"]) for r in pieces.collect()}
+    shared = rows.sparkSession.sparkContext.broadcast(found)
+
+    @arrow_udf("boolean")
+    def may_be_wanted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bits = np.zeros(MAP_BITS + 1, dtype=bool)
+        for piece, packed in shared.value.items():
+            first = PIECE_BITS * (piece - 1) + 1
+            bits[first : first + PIECE_BITS] = np.unpackbits(np.frombuffer(packed, dtype=np.uint8), bitorder="little")
+        for places in batches:
+            yield pa.array(bits[places.to_numpy(zero_copy_only=False)], pa.bool_())
 
+    return rows.where(may_be_wanted(bit))
 
-def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: DataFrame, few: bool) -> DataFrame:
-    """The similar ones among ``pairs`` of set ids. If they are ``few``, it may pay to measure and broadcast their ids."""
+
+def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: DataFrame) -> DataFrame:
+    """The similar ones among ``pairs`` of set ids."""
 
     def of(side: str, table: DataFrame, *columns: str) -> DataFrame:
         return table.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
@@ -135,36 +166,27 @@ def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: Data
         .checkpoint(eager=True)
     )
     ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = sets.join(ids, "set_id").select("set_id", "set_key", F.col("doc_id").alias("first_id")).checkpoint(eager=True)
-
-    @arrow_udf("set_key binary, grams binary")
-    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            grams = [ngram_set(t.as_py() or b"", n).tobytes() for t in texts]
-            keys = [xxhash.xxh3_128_digest(g) for g in grams]
-            yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(grams, pa.binary())], names=["set_key", "grams"])
+    wanted = sets.join(ids, "set_id").select("set_id", "found_in.*").checkpoint(eager=True)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+    texts = _only_hashed(texts, "text_hash", wanted).alias("t").join(
+        wanted.hint("merge").alias("w"),
+        F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash")),
+    )
+    texts = texts.select("set_id", "text")
 
     @arrow_udf("boolean")
     def similar(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for ones, others in batches:
             found = []
             for one, other in zip(ones, others, strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (one, other))
+                a, b = ngram_set(one.as_py(), n), ngram_set(other.as_py(), n)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 found.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.array(found, pa.bool_())
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    firsts = wanted.select("first_id").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("first_id"))
-    texts = join_with_small(texts, firsts, same, "left_semi") if few else texts.join(firsts.hint("merge"), same, "left_semi")
-    # Not deterministic for Spark: it would else move the join's null check, and this function, before the shuffle.
-    grams = texts.select(whole.asNondeterministic()("text").alias("_s")).select("_s.*")
-    # Documents may share an id or a set: one row for each set.
-    grams = grams.join(wanted, "set_key").groupBy("set_id").agg(F.first("grams").alias("grams")).checkpoint(eager=True)
-    return (
-        pairs.join(of("a", grams, "grams"), "a").join(of("b", grams, "grams"), "b").where(similar("a_grams", "b_grams")).select("a", "b")
-    )
+    both = pairs.join(of("a", texts, "text").hint("merge"), "a").join(of("b", texts, "text").hint("merge"), "b")
+    # Repeated rows give a pair more than once.
+    return both.where(similar("a_text", "b_text")).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -181,18 +203,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sets = (
         signed.where("n > 0")
         .groupBy("set_key")
-        .agg(F.min("_row").alias("set_id"), F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "ranges")])
+        .agg(
+            F.min("_row").alias("set_id"),
+            F.min("doc_id").alias("doc_id"),
+            F.min(F.struct("doc_id", "text_hash")).alias("found_in"),
+            *[F.first(c).alias(c) for c in ("n", "ranges")],
+        )
         .checkpoint(eager=True)
     )
     # Of documents with equal sets, one is looked up.
     looked_up = signed.select(F.col("_row").alias("set_id"), "n", "prefix").join(
         sets.select("set_id").hint("merge"), "set_id", "left_semi"
     )
-
-    def confirm(pairs: DataFrame, few: bool) -> DataFrame:
-        return _confirm(docs, sets, n, percent, pairs, few)
-
-    groups = group_similar(looked_up, percent, confirm)
+    groups = group_similar(looked_up, percent, lambda pairs: _confirm(docs, sets, n, percent, pairs))
     named = sets.select("set_key", "set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id")).checkpoint(eager=True)
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
