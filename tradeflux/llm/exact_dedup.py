@@ -9,6 +9,9 @@ Equal fingerprints are then confirmed: the texts that share one are streamed chu
 chunk, and at each place the smallest and the largest chunk must be the same. Spark
 combines these on the map side, so of thousands of copies one chunk per task travels.
 Texts whose fingerprints agree by chance are told apart by their content.
+
+The Python functions here are declared non-deterministic, which they are not: Spark then
+evaluates them once per row instead of again in each filter that it derives from a join.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ def _fingerprint_column(text: Column, primes: tuple[int, ...]) -> Column:
             found = (fingerprint(t.as_py(), powers, primes) for t in texts)
             yield pa.array([np.array([*f.residues, f.length], dtype=">u8").tobytes() for f in found], pa.binary())
 
-    return hashed(text)
+    return hashed.asNondeterministic()(text)
 
 
 def normalised(text: Column) -> Column:
@@ -87,7 +90,7 @@ def normalised(text: Column) -> Column:
         for texts in batches:
             yield pa.array([t.as_py().lower() for t in texts], pa.binary())
 
-    return lower(F.coalesce(text.cast("binary"), F.lit(b"")))
+    return lower.asNondeterministic()(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
 def _prepare(docs: DataFrame, primes: tuple[int, ...]) -> DataFrame:
