@@ -27,37 +27,51 @@ _encoders: dict[int, WordEncoder] = {}
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, as one bytes value per text."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 600_000):
         self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.no_truncation()
-        self.library.no_padding()
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
         spec = json.loads(tokenizer_json)
         self.special = [t["content"] for t in spec["added_tokens"]]
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
-        self.by_word = (
+        self.by_word = bool(
             [s["type"] for s in steps] == _NORMALIZERS and split.get("behavior") == "Removed" and split.get("invert")
         )
+        self.letters_only = self.library
+        if self.by_word:  # words of letters need neither step
+            spec |= {"normalizer": None, "pre_tokenizer": spec["pre_tokenizer"]["pretokenizers"][1]}
+            self.letters_only = Tokenizer.from_str(json.dumps(spec))
 
     def _splits(self, text: str) -> bool:
-        return bool(self.by_word) and not UNCOMMON.search(text) and not any(s in text for s in self.special)
+        return self.by_word and not UNCOMMON.search(text) and not any(s in text for s in self.special)
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+    def _library_ids(self, texts: list[str], library: Tokenizer | None = None) -> list[bytes]:
+        found = (library or self.library).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Put ``words`` into the cache. A comma or full stop after letters is a word of its own to the tokenizer."""
+        marked = [w for w in words if w[-1] in ",." and w[:-1].isalpha()]
+        new = words.difference(marked)
+        new.update(w[:-1] for w in marked)
+        new.update(",.")
+        known = self.words
+        new.difference_update(known)
+        letters = [w for w in new if w.isalpha()]
+        others = list(new.difference(letters))
+        known.update(zip(letters, self._library_ids(letters, self.letters_only), strict=True))
+        known.update(zip(others, self._library_ids(others), strict=True))
+        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in marked])
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [
-            unicodedata.normalize("NFC", t).lower().split() if self._splits(t) else None for t in texts
-        ]
-        new = set().union(*(w for w in split if w is not None)).difference(self.words)
+        split = [unicodedata.normalize("NFC", t).lower().split() if self._splits(t) else None for t in texts]
+        used = set().union(*(w for w in split if w is not None))
+        new = used.difference(self.words)
         if len(self.words) + len(new) > self.max_words:
-            self.words.clear()
-            new = set().union(*(w for w in split if w is not None))
-        new = list(new)
-        self.words.update(zip(new, self._library_ids(new), strict=True))
+            self.words = {w: self.words[w] for w in used.difference(new)}
+        if new:
+            self._learn(new)
         get = self.words.__getitem__
         return [
             b"".join(map(get, words)) if words is not None else self._library_ids([text])[0]
