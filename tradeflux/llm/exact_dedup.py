@@ -16,6 +16,7 @@ evaluates them once per row instead of again in each filter that it derives from
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -76,10 +77,21 @@ def _fingerprint_column(text: Column, primes: tuple[int, ...]) -> Column:
     @arrow_udf("binary")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = (fingerprint(t.as_py(), powers, primes) for t in texts)
+            found = (fingerprint((t.as_py() or b"").lower(), powers, primes) for t in texts)
             yield pa.array([np.array([*f.residues, f.length], dtype=">u8").tobytes() for f in found], pa.binary())
 
-    return hashed.asNondeterministic()(text)
+    return hashed.asNondeterministic()(text.cast("binary"))
+
+
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the normalised text, in hexadecimal."""
+
+    @arrow_udf("string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([hashlib.sha256((t.as_py() or b"").lower()).hexdigest() for t in texts], pa.string())
+
+    return digest.asNondeterministic()(text.cast("binary"))
 
 
 def normalised(text: Column) -> Column:
@@ -93,18 +105,14 @@ def normalised(text: Column) -> Column:
     return lower.asNondeterministic()(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
-def _prepare(docs: DataFrame, primes: tuple[int, ...]) -> DataFrame:
-    """``docs`` with the columns ``_text`` (normalised) and ``_fp`` (fingerprint)."""
-    return docs.withColumn("_text", normalised(F.col("text"))).withColumn("_fp", _fingerprint_column(F.col("_text"), primes))
-
-
 def _collisions(prepared: DataFrame, repeated: DataFrame) -> DataFrame:
     """The fingerprints among ``repeated`` whose texts differ in some chunk."""
     chunk = F.expr(f"substring(_text, _at * {COMPARE_BYTES} + 1, {COMPARE_BYTES})")
     # A merge join whatever the sizes: Spark splits the partitions of texts with very many copies.
     return (
-        prepared.select("_fp", "_text")
+        prepared.select("_fp", "text")
         .join(repeated.hint("merge"), "_fp", "left_semi")
+        .select("_fp", normalised(F.col("text")).alias("_text"))
         .withColumn("_at", F.explode(F.sequence(F.lit(0), (F.length("_text") / COMPARE_BYTES).cast("int"))))
         .select("_fp", "_at", chunk.alias("_chunk"))
         .groupBy("_fp", "_at")
@@ -121,7 +129,7 @@ def _with_classes(docs: DataFrame, primes: tuple[int, ...], columns: list[str])
     ``_exact`` is the text itself where different texts share a fingerprint, else null.
     """
     checkpoint_root(docs.sparkSession)
-    prepared = _prepare(docs, primes)
+    prepared = docs.withColumn("_fp", _fingerprint_column(F.col("text"), primes))
     narrow = prepared.select("doc_id", *columns, "_fp").checkpoint(eager=True)
     repeated = narrow.groupBy("_fp").count().where("count > 1").select("_fp")
     collided = _collisions(prepared, repeated).checkpoint(eager=True)
@@ -129,7 +137,7 @@ def _with_classes(docs: DataFrame, primes: tuple[int, ...], columns: list[str])
         none = F.lit(None).cast("binary")
         return prepared.withColumn("_exact", none), narrow.withColumn("_exact", none)
     marked = prepared.join(collided.withColumn("_hit", F.lit(True)), "_fp", "left")
-    marked = marked.withColumn("_exact", F.when(F.col("_hit"), F.col("_text"))).drop("_hit")
+    marked = marked.withColumn("_exact", F.when(F.col("_hit"), normalised(F.col("text")))).drop("_hit")
     return marked, marked.select("doc_id", *columns, "_fp", "_exact").checkpoint(eager=True)
 
 

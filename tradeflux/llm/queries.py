@@ -63,7 +63,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays, and a digest of the text."""
     docs = documents(spark, folder)
-    docs = docs.select("doc_id", "text", F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("text_sha256"))
+    docs = docs.select("doc_id", "text", exact_dedup.text_digest(F.col("text")).alias("text_sha256"))
     return exact_dedup.mark_duplicates(docs, ["text_sha256"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
