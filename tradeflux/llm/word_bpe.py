@@ -27,7 +27,7 @@ _encoders: dict[int, WordEncoder] = {}
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, as one bytes value per text."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
