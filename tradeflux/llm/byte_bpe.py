@@ -22,12 +22,12 @@ from pyspark.sql.functions import arrow_udf
 from tokenizers import pre_tokenizers
 
 from tradeflux.llm.word_bpe import UNCOMMON, slices
+from tradeflux.llm.worker_state import keep
 
 # How byte-level vocabularies of this family split a text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 _END = -1
-_tokenizers: dict[int, ByteBpe] = {}
 
 
 def _byte_letters() -> dict[int, str]:
@@ -146,10 +146,7 @@ class ByteBpe:
 
 
 def _tokenizer(tokenizer_json: str) -> ByteBpe:
-    key = hash(tokenizer_json)
-    if key not in _tokenizers:
-        _tokenizers[key] = ByteBpe(tokenizer_json)
-    return _tokenizers[key]
+    return keep(("bytes", hash(tokenizer_json)), lambda: ByteBpe(tokenizer_json))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:

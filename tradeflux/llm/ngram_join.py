@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tradeflux.llm.prefix_join import group_similar, prefix_length
+from tradeflux.llm.worker_state import keep
 from tradeflux.session import checkpoint_root
 
 COUNTERS = 1 << 22
@@ -29,7 +30,6 @@ RANGES = 32
 #: Size of the map that thins out texts before they are joined; effective for some ten million candidates.
 MAP_BITS = 1 << 26
 PIECE_BITS = 1 << 15
-_word_hashes: dict[bytes, int] = {}
 _MAX_WORDS = 500_000
 
 
@@ -41,7 +41,7 @@ def ngram_set(text: bytes, n: int) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
-    known = _word_hashes
+    known = keep("word hashes", dict)
     if len(known) > _MAX_WORDS:
         known.clear()
     for word in set(words).difference(known):

@@ -15,13 +15,14 @@ import unicodedata
 import numpy as np
 from tokenizers import Tokenizer
 
+from tradeflux.llm.worker_state import keep
+
 # Outside these, Python and the library may differ in what is white space or a lower-case letter.
 UNCOMMON = re.compile(r"[^\x00-\x1b\x20-\u012f\u0131-\u02ff\u2000-\u206f]")
 # What the tokenizer file does to a text before it looks for words.
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 ID_TYPE = np.dtype("<u4")
-_encoders: dict[int, WordEncoder] = {}
 
 
 class WordEncoder:
@@ -81,10 +82,7 @@ class WordEncoder:
 
 def encoder(tokenizer_json: str) -> WordEncoder:
     """This process's encoder for a tokenizer file's content; its cache lasts from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
+    return keep(("words", hash(tokenizer_json)), lambda: WordEncoder(tokenizer_json))
 
 
 def slices(texts: list[str], max_chars: int = 4_000_000):

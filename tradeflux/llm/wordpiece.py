@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-_automata: dict[int, PieceCounter] = {}
+from tradeflux.llm.worker_state import keep
 
 
 class PieceCounter:
@@ -111,10 +111,7 @@ def ranked_pieces(content: str) -> tuple[list[bytes], list[bytes]]:
 
 
 def _counter(content: str) -> PieceCounter:
-    key = hash(content)
-    if key not in _automata:
-        _automata[key] = PieceCounter(*ranked_pieces(content))
-    return _automata[key]
+    return keep(("pieces", hash(content)), lambda: PieceCounter(*ranked_pieces(content)))
 
 
 def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
