@@ -2,26 +2,30 @@
 
 Exact distinct counts and medians need every distinct value (or every value)
 of a group in one place, which a reporter holding a large share of rows makes
-expensive. These reports use mergeable sketches instead: HyperLogLog++ for
+expensive. These reports use mergeable sketches instead: HyperLogLog for
 distinct counts and Greenwald-Khanna summaries for the median. Both combine
 map-side, so a shuffle carries one small sketch per group and partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (about 12 KiB per
-# group). A 5% error bound is five standard deviations away.
-DISTINCT_RSD = 0.01
+# 2**14 buckets: a relative standard deviation of 0.8%, and close to exact for groups of
+# up to some hundred values, which the sketch keeps as a list.
+DISTINCT_LG_BUCKETS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_countries_by_year(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, lg_buckets: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_buckets)), F.lit(0))
+
+
+def approx_distinct_countries_by_year(tx: DataFrame, lg_buckets: int = DISTINCT_LG_BUCKETS) -> DataFrame:
     """Estimated number of distinct non-null reporter labels per year."""
-    return tx.groupBy("year").agg(F.approx_count_distinct("country", rsd).alias("n_countries"))
+    return tx.groupBy("year").agg(_distinct("country", lg_buckets).alias("n_countries"))
 
 
 def approx_median_amount_by_year(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -37,7 +41,7 @@ def approx_median_amount_by_year(tx: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
-def approx_distinct_codes_by_country(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_codes_by_country(records: DataFrame, lg_buckets: int = DISTINCT_LG_BUCKETS) -> DataFrame:
     """Estimated number of distinct commodity codes per non-null reporter.
 
     ``records`` needs ``country`` and ``comm_code`` columns; codes compare as
@@ -46,5 +50,5 @@ def approx_distinct_codes_by_country(records: DataFrame, rsd: float = DISTINCT_R
     return (
         records.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.approx_count_distinct("comm_code", rsd).alias("n_codes"))
+        .agg(_distinct("comm_code", lg_buckets).alias("n_codes"))
     )

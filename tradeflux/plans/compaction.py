@@ -49,26 +49,18 @@ def text_parts_lines(parts: DataFrame, separator: str | None = None) -> DataFram
     folder's compacted file. With a ``separator``, one separator line follows
     the lines of every included file.
     """
-    included = parts.where(_included_name(F.col("file_name"))).select(
-        "dataset", "file_name", file_lines(F.col("content")).alias("lines")
-    )
-    extra = 1 if separator is not None else 0
-    sizes = included.select("dataset", "file_name", (F.size("lines") + extra).alias("n"))
+    kept = file_lines(F.col("content"))
+    if separator is not None:
+        kept = F.concat(kept, F.array(F.lit(separator)))
+    included = parts.where(_included_name(F.col("file_name"))).select("dataset", "file_name", kept.alias("lines"))
+    sizes = included.select("dataset", "file_name", F.size("lines").alias("n"))
     offsets = running_offsets(sizes, "dataset", ["file_name"], "n")
     with_offsets = join_with_small(
         included, offsets.select("dataset", "file_name", "offset"), ["dataset", "file_name"]
     )
-    lines = with_offsets.select(
+    return with_offsets.select(
         "dataset", "offset", F.posexplode("lines").alias("pos", "line")
     ).select("dataset", (F.col("offset") + F.col("pos") + 1).alias("line_no"), "line")
-    if separator is None:
-        return lines
-    separators = with_offsets.select(
-        "dataset",
-        (F.col("offset") + F.size("lines") + 1).alias("line_no"),
-        F.lit(separator).alias("line"),
-    )
-    return lines.unionByName(separators)
 
 
 def write_per_dataset(lines: DataFrame, target: str) -> None:
@@ -122,10 +114,15 @@ def _folder_files(spark: SparkSession, source: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
-def compact_folder(spark: SparkSession, source: str, target: str, separator: str | None = None) -> DataFrame:
-    """Compact the part files of folder ``source`` into one file in folder ``target``.
+def compact_folder(
+    spark: SparkSession, source: str, target: str, separator: str | None = None, num_files: int = 1
+) -> DataFrame:
+    """Compact the part files of folder ``source`` into ``num_files`` files in folder ``target``.
+
+    One file has one writer, so choose more for large folders. Taken in name order, they
+    hold the same lines as the single file.
 
-    Returns the compacted file read back as ``line_no, line``. The listing of
+    Returns the result read back as ``line_no, line``. The listing of
     the source folder (file names only) happens on the driver; the lines are
     read, ordered and written by executors.
     """
@@ -147,7 +144,7 @@ def compact_folder(spark: SparkSession, source: str, target: str, separator: str
             listed.select("name", F.lit(2**62).cast("long").alias("line_no"), F.lit(separator).alias("line"))
         )
     lines_out = ordered.select(F.col("name").alias("sort_1"), F.col("line_no").alias("sort_2"), "line")
-    text_reports.write_lines(lines_out, target)
+    text_reports.write_lines(lines_out, target, num_files)
     return text_reports.read_report(spark, target)
 
 
@@ -161,18 +158,19 @@ def main(argv: list[str] | None = None) -> None:
 
     from tradeflux.session import build_session, checkpoint_root
 
-    parser = argparse.ArgumentParser(description="Compact a many-part text folder into one file.")
+    parser = argparse.ArgumentParser(description="Compact a many-part text folder into one file or a few.")
     parser.add_argument("source", help="folder of part files")
     parser.add_argument("target", help="folder to create, holding the single compacted file")
     parser.add_argument(
         "--separator",
         help="a line written after every included file (--separator=-- for one starting with a dash)",
     )
+    parser.add_argument("--num-files", type=int, default=1, help="number of files to write (default 1)")
     args = parser.parse_args(argv)
 
     spark = build_session()
     checkpoint_root(spark)
-    compact_folder(spark, args.source, args.target, separator=args.separator)
+    compact_folder(spark, args.source, args.target, separator=args.separator, num_files=args.num_files)
 
 
 if __name__ == "__main__":

@@ -10,12 +10,13 @@ same valid rows:
   snapshot holding the same rows (never doubled), and a failed run never
   publishes one, so readers keep the previous table.
 * ``ingest_incrementally``: batch by batch. The folder part of each file name
-  (``inbox/2024-01``) names its batch; batches are taken in name order. A
-  batch is committed by renaming one folder, ``table/batch=<name>``, which
-  holds the batch's typed rows and, in hidden sub-folders that table readers
-  skip, its quarantined lines and the names of its files. A batch is either
-  entirely in the table or not at all, so a run stopped at any point is
-  resumed by the next run without losing or repeating a file.
+  (``inbox/2024-01``) names its batch; batches are taken in name order. The
+  new files of a batch are committed by renaming one folder, ``table/batch=<name>``,
+  which holds their typed rows and, in hidden sub-folders that table readers
+  skip, their quarantined lines and their names. What is new is decided file by
+  file from these names: files that reach a batch later are committed as a
+  further part of it, ``table/batch=<name>;1`` and so on. A run stopped at any
+  point is resumed by the next run without losing or repeating a file.
 
 Every table is written by executors; the driver only lists folder names.
 """
@@ -30,7 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeflux.operators.joins import join_with_small
 from tradeflux.schema import PARSED_COLUMNS, PARSED_TRANSACTIONS_SCHEMA
+from tradeflux.session import checkpoint_root
 from tradeflux.sinks import files
 from tradeflux.sources import feed
 
@@ -144,13 +147,21 @@ BATCH_PREFIX = "batch="
 
 
 def batch_of(file_name) -> F.Column:
-    """The batch of a delivered file: its name up to the last ``/`` (empty if none)."""
-    return F.regexp_extract(file_name, r"^(.*)/", 1)
+    """The batch of a delivered file: its name up to the last ``/``, or ``.`` if it has none."""
+    folder = F.regexp_extract(file_name, r"^(.*)/", 1)
+    return F.when(folder != "", folder).otherwise(F.lit("."))
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
     names = files.child_names(spark, f"{root}/table")
-    return sorted(urllib.parse.unquote(n[len(BATCH_PREFIX):]) for n in names if n.startswith(BATCH_PREFIX))
+    return sorted({urllib.parse.unquote(n[len(BATCH_PREFIX):].split(";")[0]) for n in names if n.startswith(BATCH_PREFIX)})
+
+
+def ingested_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name`` of every file committed under ``root``."""
+    if not committed_batches(spark, root):
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema("file_name string").parquet(f"{root}/table/*/_files")
 
 
 def read_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -180,49 +191,65 @@ def _escaped(batch: str) -> str:
     return BATCH_PREFIX + urllib.parse.quote(batch, safe="")
 
 
+def _free_folder(spark: SparkSession, root: str, batch: str) -> str:
+    """Where the next part of ``batch`` goes."""
+    first = f"{root}/table/{_escaped(batch)}"
+    part = 0
+    while files.exists(spark, f"{first};{part}" if part else first):
+        part += 1
+    return f"{first};{part}" if part else first
+
+
 def ingest_incrementally(lines: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
-    """Append the valid rows of batches not yet committed, in batch-name order.
+    """Append the valid rows of files not yet committed, batch by batch in name order.
 
     ``max_batches`` limits how many pending batches this run takes (all by
     default). Returns the whole target table after the run.
     """
     spark = lines.sparkSession
-    done = set(committed_batches(spark, root))
-    tagged = lines.withColumn("batch", batch_of(F.col("file_name")))
+    checkpoint_root(spark)
+    names = lines.select("file_name").distinct()
+    new = names.join(ingested_files(spark, root), "file_name", "left_anti").withColumn("batch", batch_of(F.col("file_name")))
+    new = new.checkpoint(eager=True)
     # The batch names are folder names: a short list, gathered on the driver.
-    available = sorted(r[0] for r in tagged.select("batch").distinct().collect())
-    pending = [b for b in available if b not in done]
+    pending = sorted(r[0] for r in new.select("batch").distinct().collect())
     if max_batches is not None:
         pending = pending[:max_batches]
     if not pending:
         return read_incremental(spark, root)
 
-    work = tagged.where(F.col("batch").isin(pending))
+    new = new.where(F.col("batch").isin(pending))
+    # Parquet skips what lies outside the new files' range of names.
+    first, last = new.agg(F.min("file_name"), F.max("file_name")).first()
+    work = join_with_small(lines.where(F.col("file_name").between(first, last)), new.select("file_name"), "file_name", "left_semi")
     run = files.staging_path(f"{root}/run")
-    # One validation pass writes both outcomes of every pending batch.
-    rows = feed.lines_with_verdict(work.drop("batch")).withColumn("batch", batch_of(F.col("file_name")))
-    rows.hint("rebalance", "batch", "verdict").write.partitionBy("batch", "verdict").parquet(f"{run}/written")
-    work.select("batch", "file_name").distinct().write.partitionBy("batch").parquet(f"{run}/files")
-
-    files.make_folder(spark, f"{root}/table")
-    written = _folders_by_batch(spark, f"{run}/written")
-    listed = _folders_by_batch(spark, f"{run}/files")
-    for batch in pending:
-        staged = f"{run}/commit/{_escaped(batch)}"
-        source = f"{run}/written/{written[batch]}" if batch in written else None
+    try:
+        # One validation pass writes both outcomes of every pending batch.
+        rows = feed.lines_with_verdict(work).withColumn("batch", batch_of(F.col("file_name")))
+        rows.hint("rebalance", "batch", "verdict").write.partitionBy("batch", "verdict").parquet(f"{run}/written")
+        new.write.partitionBy("batch").parquet(f"{run}/files")
+
+        files.make_folder(spark, f"{root}/table")
         files.make_folder(spark, f"{run}/commit")
-        if source is not None and files.exists(spark, f"{source}/verdict={feed.VALID}"):
-            files.rename(spark, f"{source}/verdict={feed.VALID}", staged)
-        else:
-            files.make_folder(spark, staged)
-        if source is not None and files.exists(spark, f"{source}/verdict={feed.REJECTED}"):
-            files.rename(spark, f"{source}/verdict={feed.REJECTED}", f"{staged}/_quarantine")
-        if batch in listed:
+        written = _folders_by_batch(spark, f"{run}/written")
+        listed = _folders_by_batch(spark, f"{run}/files")
+        if missing := [b for b in pending if b not in listed]:
+            raise RuntimeError(f"nothing was written for {missing}")
+        for batch in pending:
+            staged = f"{run}/commit/{_escaped(batch)}"
+            source = f"{run}/written/{written[batch]}" if batch in written else None
+            if source is not None and files.exists(spark, f"{source}/verdict={feed.VALID}"):
+                files.rename(spark, f"{source}/verdict={feed.VALID}", staged)
+            else:
+                files.make_folder(spark, staged)
+            if source is not None and files.exists(spark, f"{source}/verdict={feed.REJECTED}"):
+                files.rename(spark, f"{source}/verdict={feed.REJECTED}", f"{staged}/_quarantine")
             files.rename(spark, f"{run}/files/{listed[batch]}", f"{staged}/_files")
-        # The commit: the batch appears in the table with its rows, its
-        # quarantine and its file list at once.
-        files.publish(spark, staged, f"{root}/table/{_escaped(batch)}")
-    files.discard_staging(spark, run)
+            # The commit: the files appear in the table with their rows, their
+            # quarantine and their names at once.
+            files.publish(spark, staged, _free_folder(spark, root, batch))
+    finally:
+        files.discard_staging(spark, run)
     return read_incremental(spark, root)
 
 
@@ -236,7 +263,7 @@ def main(argv: list[str] | None = None) -> None:
     """
     import argparse
 
-    from tradeflux.session import build_session, checkpoint_root
+    from tradeflux.session import build_session
     from tradeflux.sources import tables
     from tradeflux.sources.delivered_files import read_delivered_lines
 

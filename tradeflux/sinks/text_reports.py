@@ -95,18 +95,20 @@ def _numbered(spark: SparkSession, path: str | list[str],
     reader = spark.read.option("lineSep", "\n")
     if partition_columns:
         reader = reader.schema(", ".join(["value string"] + [f"{c} string" for c in partition_columns]))
+    checkpoint_root(spark)
+    # Spark cuts files anew at each scan, by the cores it has then. One scan, kept
+    # in a reliable checkpoint, gives both the counts per split and the lines.
     raw = reader.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
         *partition_columns,
-    )
+    ).checkpoint(eager=True)
     per_split = raw.groupBy("file_path", "block_start").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    checkpoint_root(spark)
     splits = per_split.select(
         "file_path", "block_start", "first_seq", "n",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),

@@ -43,8 +43,9 @@ SOURCE_COLUMNS = {
     "amount": "trade_usd",
 }
 
-YEAR_PATTERN = r"^[+-]?[0-9]+$"
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# \z, since $ also matches before a final carriage return.
+YEAR_PATTERN = r"^[+-]?[0-9]+\z"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:
@@ -236,14 +237,6 @@ def lines_with_verdict(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_valid_and_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(read_transactions(lines), quarantine_bad_lines(lines))`` from one check."""
-    checked = checked_lines(lines)
-    valid = checked.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
-    rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return valid, rejected
-
-
 def feed_file_header_check(lines: DataFrame, expected: list[str] = EXPECTED_FEED_COLUMNS) -> DataFrame:
     """Per delivered file: header fields, missing and extra names, data and valid line counts.
 
