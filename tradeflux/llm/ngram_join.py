@@ -30,7 +30,7 @@ RANGES = 32
 #: Size of the map that thins out texts before they are joined; effective for some ten million candidates.
 MAP_BITS = 1 << 26
 PIECE_BITS = 1 << 15
-_MAX_WORDS = 500_000
+_MAX_WORDS = 100_000
 
 
 def ngram_set(text: bytes, n: int) -> np.ndarray:
@@ -95,13 +95,14 @@ def _sign(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     @arrow_udf("set_key binary, n int, prefix array<long>, ranges array<int>")
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        levels = np.frombuffer(shared.value, dtype=np.uint8).astype(np.uint64) << np.uint64(56)
+        levels = np.frombuffer(shared.value, dtype=np.uint8)
         for texts in batches:
             keys, sizes, prefixes, ranges = [], [], [], []
             for text in texts:
                 grams = ngram_set(text.as_py() or b"", n)
                 # The counter's level in the top byte puts rare n-grams first.
-                ordered = levels[(grams % np.uint64(COUNTERS)).astype(np.int64)] | grams >> np.uint64(8)
+                level = levels[(grams % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
+                ordered = level << np.uint64(56) | grams >> np.uint64(8)
                 length = prefix_length(len(grams), percent)
                 if length < len(ordered):
                     ordered = np.partition(ordered, length - 1)[:length]
@@ -141,12 +142,11 @@ def _only_hashed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
     @arrow_udf("boolean")
     def may_be_wanted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bits = np.zeros(MAP_BITS + 1, dtype=bool)
-        for piece, packed in shared.value.items():
-            first = PIECE_BITS * (piece - 1) + 1
-            bits[first : first + PIECE_BITS] = np.unpackbits(np.frombuffer(packed, dtype=np.uint8), bitorder="little")
+        none = bytes(PIECE_BITS // 8)
+        bits = np.frombuffer(b"".join(shared.value.get(i + 1, none) for i in range(MAP_BITS // PIECE_BITS)), dtype=np.uint8)
         for places in batches:
-            yield pa.array(bits[places.to_numpy(zero_copy_only=False)], pa.bool_())
+            at = places.to_numpy(zero_copy_only=False) - 1
+            yield pa.array(bits[at >> 3] >> (at & 7) & 1 == 1, pa.bool_())
 
     return rows.where(may_be_wanted(bit))
 
