@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ from tradeflux.llm.worker_state import keep
 # How byte-level vocabularies of this family split a text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+ID_TYPE = np.dtype("<i4")
 _END = -1
 
 
@@ -40,7 +42,7 @@ def _byte_letters() -> dict[int, str]:
 class ByteBpe:
     """Encoder and decoder for a byte-level BPE file of the tokenizers library."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
         spec = json.loads(tokenizer_json)
         vocab = spec["model"]["vocab"]
         self.byte_ids = [vocab[letter] for _, letter in sorted(_byte_letters().items())]
@@ -52,7 +54,7 @@ class ByteBpe:
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
         self.max_words = max_words
 
     def merge(self, words: list[str]) -> list[tuple[int, ...]]:
@@ -120,6 +122,10 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, without added special tokens; those spelled out in a text get their own id."""
+        return [np.frombuffer(ids, dtype=ID_TYPE).tolist() for ids in self.encode_packed(texts)]
+
+    def encode_packed(self, texts: list[str]) -> list[bytes]:
+        """As ``encode``, with the ids of a text as 32-bit integers in one bytes value."""
         split = []
         for text in texts:
             parts = self.split_special.split(text) if self.split_special else [text]
@@ -128,18 +134,12 @@ class ByteBpe:
         if len(self.words) + len(used) > self.max_words:
             self.words.clear()
         new = [w for w in used if w not in self.words]
-        self.words.update(zip(new, self.merge(new), strict=True))
-        found = []
-        for parts in split:
-            ids: list[int] = []
-            for part in parts:
-                if isinstance(part, list):
-                    for word in map(self.words.__getitem__, part):
-                        ids += word
-                else:
-                    ids.append(self.special[part])
-            found.append(ids)
-        return found
+        self.words.update(zip(new, (np.array(ids, dtype=ID_TYPE).tobytes() for ids in self.merge(new)), strict=True))
+        get, special = self.words.__getitem__, {t: np.array([i], dtype=ID_TYPE).tobytes() for t, i in self.special.items()}
+        return [
+            b"".join(b"".join(map(get, part)) if isinstance(part, list) else special[part] for part in parts)
+            for parts in split
+        ]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -156,10 +156,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _tokenizer(shared.value).encode
+        encode = _tokenizer(shared.value).encode_packed
         for texts in batches:
-            found = [pa.array(encode(some), pa.list_(pa.int32())) for _, some in slices([t or "" for t in texts.to_pylist()])]
-            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+            found = [ids for _, some in slices([t or "" for t in texts.to_pylist()]) for ids in encode(some)]
+            ends = np.cumsum([0, *(len(ids) // ID_TYPE.itemsize for ids in found)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=ID_TYPE)))
 
     return docs.withColumn("token_ids", encoded(F.col("text").cast("string")))
 
