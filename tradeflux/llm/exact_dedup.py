@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tradeflux.llm.worker_state import keep_nothing
 from tradeflux.session import checkpoint_root
 
 CHUNK = 4096
@@ -76,6 +77,7 @@ def _fingerprint_column(text: Column, primes: tuple[int, ...]) -> Column:
 
     @arrow_udf("binary")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keep_nothing()
         for texts in batches:
             found = (fingerprint((t.as_py() or b"").lower(), powers, primes) for t in texts)
             yield pa.array([np.array([*f.residues, f.length], dtype=">u8").tobytes() for f in found], pa.binary())

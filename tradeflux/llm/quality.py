@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tradeflux.llm.worker_state import keep_nothing
 from tradeflux.session import checkpoint_root
 
 WINDOW = 8
@@ -102,6 +103,7 @@ def _profile_column(text: Column) -> Column:
 
     @arrow_udf(PROFILE_TYPE)
     def profiled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keep_nothing()
         for texts in batches:
             rows = [profile(t.as_py() or b"") for t in texts]
             columns = zip(*rows, strict=True) if rows else [[] for _ in _PROFILE]

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tradeflux.llm.worker_state import keep_nothing
 from tradeflux.session import checkpoint_root
 
 # Words that address the reader, in English, French, German and Spanish.
@@ -89,6 +90,7 @@ def features(text: str, lexicon: frozenset[str]) -> list[float]:
 def _features(text: Column, lexicon: frozenset[str]) -> Column:
     @arrow_udf("array<double>")
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keep_nothing()
         for texts in batches:
             yield pa.array([features(t.as_py() or "", lexicon) for t in texts], pa.list_(pa.float64()))
 

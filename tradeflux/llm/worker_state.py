@@ -17,3 +17,8 @@ def keep(key: Hashable, make: Callable[[], object]):
         _kept.clear()
         _kept[key] = make()
     return _kept[key]
+
+
+def keep_nothing() -> None:
+    """For operators that keep nothing: let go of what others have left."""
+    _kept.clear()
