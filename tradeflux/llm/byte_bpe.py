@@ -42,7 +42,7 @@ def _byte_letters() -> dict[int, str]:
 class ByteBpe:
     """Encoder and decoder for a byte-level BPE file of the tokenizers library."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 200_000):
         spec = json.loads(tokenizer_json)
         vocab = spec["model"]["vocab"]
         self.byte_ids = [vocab[letter] for _, letter in sorted(_byte_letters().items())]
@@ -158,7 +158,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _tokenizer(shared.value).encode_packed
         for texts in batches:
-            found = [ids for _, some in slices([t or "" for t in texts.to_pylist()]) for ids in encode(some)]
+            found = [ids for _, some in slices([t or "" for t in texts.to_pylist()], 1_000_000) for ids in encode(some)]
             ends = np.cumsum([0, *(len(ids) // ID_TYPE.itemsize for ids in found)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype=ID_TYPE)))
 
