@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tradeflux.session import RECOMMENDED_CONF
 
-TABLES = ["trade_records", "trade_feed_lines", "text_parts", "trade_archives"]
+TABLES = ["trade_records", "trade_feed_lines", "text_parts", "trade_archives", "trade_arrivals"]
 
 
 def data_root() -> str:

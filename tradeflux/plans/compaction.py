@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tradeflux.operators.joins import join_with_small
 from tradeflux.operators.ordering import running_offsets
+from tradeflux.session import checkpoint_root
 from tradeflux.sinks import files, text_reports
 
 DEFAULT_SEPARATOR = "--"
@@ -102,6 +103,40 @@ def compact_text_parts(spark: SparkSession, parts: DataFrame, target: str,
     return read_per_dataset(spark, target)
 
 
+def compact_into_files(spark: SparkSession, parts: DataFrame, target: str, num_files: int = 4) -> DataFrame:
+    """Compact every folder of a ``text_parts`` table into ``num_files`` files, or one per line if there are fewer lines.
+
+    Dataset ``d`` becomes ``dataset=d/file_no=00001`` and so on, each with one file of
+    consecutive lines, so that each has its own writer. Returns ``dataset, line_no, line,
+    file_no`` read back; line numbers run on across a dataset's files.
+    """
+    files.refuse_existing(spark, target)
+    checkpoint_root(spark)
+    lines = text_parts_lines(parts)
+    totals = lines.groupBy("dataset").agg(F.max("line_no").alias("n")).withColumn("k", F.least(F.lit(num_files), "n"))
+    totals = totals.checkpoint(eager=True)
+    file_no = F.expr("(line_no - 1) * k div n + 1")
+    cut = join_with_small(lines, totals, "dataset").withColumn("file_no", F.lpad(file_no.cast("string"), 5, "0"))
+    staging = files.staging_path(target)
+    try:
+        (
+            cut.repartition("dataset", "file_no")
+            .sortWithinPartitions("dataset", "file_no", "line_no")
+            .select("dataset", "file_no", "line")
+            .write.partitionBy("dataset", "file_no")
+            .text(staging)
+        )
+        files.publish(spark, staging, target)
+    except BaseException:
+        files.discard_staging(spark, staging)
+        raise
+    written = text_reports.read_lines(spark, target, partition_columns=("dataset", "file_no"))
+    earlier = F.expr("((file_no - 1) * n + k - 1) div k")  # lines in the files before
+    return join_with_small(written.withColumn("file_no", F.col("file_no").cast("int")), totals, "dataset").select(
+        "dataset", (earlier + F.col("line_no")).alias("line_no"), "line", "file_no"
+    )
+
+
 def _folder_files(spark: SparkSession, source: str) -> list[str]:
     fs, root = files._fs_path(spark, source)
     if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
@@ -156,7 +191,7 @@ def main(argv: list[str] | None = None) -> None:
     """
     import argparse
 
-    from tradeflux.session import build_session, checkpoint_root
+    from tradeflux.session import build_session
 
     parser = argparse.ArgumentParser(description="Compact a many-part text folder into one file or a few.")
     parser.add_argument("source", help="folder of part files")

@@ -1,7 +1,7 @@
 """Every report and job of the package, run over the tables stored in one folder.
 
 A folder holds one Parquet dataset per table, ``<folder>/<table>.parquet``
-(``trade_records``, ``trade_feed_lines``, ``text_parts``, ``trade_archives``).
+(``trade_records``, ``trade_feed_lines``, ``text_parts``, ``trade_archives``, ``trade_arrivals``).
 Each function here takes ``(spark, folder)``, reads the tables the query needs
 over their whole extent and returns the query's result DataFrame. Jobs that
 write files write them under a fresh folder inside the session's shared
@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflux.operators import approx, float32, quality, reports
-from tradeflux.plans import archived, compaction, ingest, jobs
+from tradeflux.operators import approx, float32, quality, reports, reviews
+from tradeflux.plans import archived, compaction, declarations, ingest, jobs
 from tradeflux.session import scratch_folder
 from tradeflux.sinks import text_reports
 from tradeflux.sources import archives, feed, tables
@@ -154,6 +154,24 @@ def extreme_declarations_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return quality.extreme_declarations_by_year(_records(spark, folder))
 
 
+def main_exports_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.main_exports_by_country_year(_records(spark, folder))
+
+
+def suspicious_unit_values(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.suspicious_unit_values(_records(spark, folder))
+
+
+def late_arrivals_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.late_arrivals_by_year(spark.read.parquet(tables.table_path(folder, "trade_arrivals")))
+
+
+def current_declarations_job(spark: SparkSession, folder: str) -> DataFrame:
+    table = scratch_folder(spark, "declarations")
+    declarations.merge_months(_records(spark, folder), table)
+    return declarations.current_declarations(spark, table)
+
+
 # --- validated reading of delivered files -----------------------------------
 
 
@@ -235,6 +253,11 @@ def compact_text_parts_with_separator(spark: SparkSession, folder: str) -> DataF
     )
 
 
+def compact_text_parts_multi_file(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "compacted-files")
+    return compaction.compact_into_files(spark, _text_parts(spark, folder), target)
+
+
 # --- end-to-end report jobs over delivered files -----------------------------
 
 
@@ -285,6 +308,11 @@ def all_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trade_balance_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "trade-balance")
+    return jobs.run_trade_balance(spark, tables.table_path(folder, "trade_feed_lines"), target)
+
+
 # --- loading delivered files into tables --------------------------------------
 
 

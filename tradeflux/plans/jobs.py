@@ -33,18 +33,19 @@ Command line::
 ``PATH`` is a Parquet table of delivered lines (``lines``, the default) or a
 folder or glob of the delivered text files themselves (``files``).
 
-``REPORT`` is one of the names above, or ``all`` (``FOLDER`` then receives
-one sub-folder per report).
+``REPORT`` is one of the names above, ``all`` (``FOLDER`` then receives
+one sub-folder per report), or ``trade_balance``: exports, imports and their
+difference per year and reporter.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflux.functions.amounts import whole_mean
+from tradeflux.functions.amounts import whole_mean, whole_number_text
 from tradeflux.operators import reports
 from tradeflux.session import checkpoint_root
 from tradeflux.sinks import files, text_reports
@@ -206,9 +207,33 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str, coun
     )
 
 
+def run_trade_balance(spark: SparkSession, input_path: str, output_path: str, input_format: str = "lines") -> DataFrame:
+    """Write exports, imports and balance per year and reporter in whole dollars; return the exact values.
+
+    Only the flows ``Export`` and ``Import``, spelled like this, count; a missing one is 0.
+    """
+    files.refuse_existing(spark, output_path)
+    checkpoint_root(spark)
+    rows = valid_transactions(spark, input_path, input_format).where(F.col("flow").isin("Export", "Import"))
+
+    def total(flow: str) -> Column:
+        return F.sum(F.when(F.col("flow") == flow, F.col("amount")).otherwise(F.lit(0).cast("decimal(18,2)")))
+
+    sums = rows.groupBy("country", "year").agg(total("Export").alias("exports"), total("Import").alias("imports"))
+    balance = (F.col("exports") - F.col("imports")).cast("decimal(28,2)").alias("balance")
+    # One row per year and reporter, both written and returned.
+    sums = sums.select("*", balance).checkpoint(eager=True)
+    figures = [whole_number_text(F.col(c)) for c in ("exports", "imports", "balance")]
+    line = F.concat_ws("\t", F.col("year").cast("string"), "country", *figures)
+    text_reports.write_lines(
+        sums.select(F.col("year").alias("sort_1"), F.col("country").alias("sort_2"), line.alias("line")), output_path
+    )
+    return sums
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write trade reports from delivered files.")
-    parser.add_argument("report", choices=REPORTS + ["all"])
+    parser.add_argument("report", choices=REPORTS + ["all", "trade_balance"])
     parser.add_argument("--input", required=True, help="delivered lines (Parquet) or delivered files")
     parser.add_argument("--input-format", choices=["lines", "files"], default="lines",
                         help="lines: a Parquet table of file_name, line_no, line; files: the delivered text files")
@@ -224,6 +249,8 @@ def main(argv: list[str] | None = None) -> None:
     checkpoint_root(spark)
     if args.report == "all":
         run_all_reports(spark, args.input, args.output, args.country, args.year, args.flow, args.input_format)
+    elif args.report == "trade_balance":
+        run_trade_balance(spark, args.input, args.output, args.input_format)
     else:
         run_report(spark, args.report, args.input, args.output, args.country, args.year, args.flow,
                    args.input_format)
