@@ -42,7 +42,7 @@ def _byte_letters() -> dict[int, str]:
 class ByteBpe:
     """Encoder and decoder for a byte-level BPE file of the tokenizers library."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 300_000):
         spec = json.loads(tokenizer_json)
         vocab = spec["model"]["vocab"]
         self.byte_ids = [vocab[letter] for _, letter in sorted(_byte_letters().items())]
@@ -131,9 +131,9 @@ class ByteBpe:
             parts = self.split_special.split(text) if self.split_special else [text]
             split.append([part if part in self.special else self._split(part) for part in parts if part])
         used = {w for parts in split for part in parts if isinstance(part, list) for w in part}
-        if len(self.words) + len(used) > self.max_words:
-            self.words.clear()
         new = [w for w in used if w not in self.words]
+        if len(self.words) + len(new) > self.max_words:  # frequent words are mostly among those in use
+            self.words = {w: self.words[w] for w in used.difference(new)}
         self.words.update(zip(new, (np.array(ids, dtype=ID_TYPE).tobytes() for ids in self.merge(new)), strict=True))
         get, special = self.words.__getitem__, {t: np.array([i], dtype=ID_TYPE).tobytes() for t, i in self.special.items()}
         return [
