@@ -13,6 +13,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,10 +69,12 @@ class ByteBpe:
         n, merges = len(symbols), self.merges
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
         places: dict[tuple[int, int], list[int]] = {}
-        for i in range(n - 1):
-            pair = (symbols[i], symbols[i + 1])
+        for i, pair in enumerate(pairwise(symbols)):
             if pair in merges:
-                places.setdefault(pair, []).append(i)
+                if pair in places:
+                    places[pair].append(i)
+                else:
+                    places[pair] = [i]
         # Ranks that have places; a rank may return when a merge makes its pair anew.
         active = [(merges[pair][0], pair) for pair in places]
         heapq.heapify(active)
@@ -130,7 +133,7 @@ class ByteBpe:
         for text in texts:
             parts = self.split_special.split(text) if self.split_special else [text]
             split.append([part if part in self.special else self._split(part) for part in parts if part])
-        used = {w for parts in split for part in parts if isinstance(part, list) for w in part}
+        used = set().union(*(part for parts in split for part in parts if isinstance(part, list)))
         new = [w for w in used if w not in self.words]
         if len(self.words) + len(new) > self.max_words:  # frequent words are mostly among those in use
             self.words = {w: self.words[w] for w in used.difference(new)}
