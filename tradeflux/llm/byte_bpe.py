@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +51,10 @@ class ByteBpe:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
         to_byte = {letter: byte for byte, letter in _byte_letters().items()}
-        self.token_bytes = {i: bytes(map(to_byte.__getitem__, token)) for token, i in vocab.items()}
+        token_bytes = {i: bytes(map(to_byte.__getitem__, token)) for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
+        token_bytes |= {i: token.encode() for token, i in self.special.items()}
+        self.token_bytes = pa.array([token_bytes.get(i, b"") for i in range(max(token_bytes) + 1)], pa.large_binary())
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.words: dict[str, bytes] = {}
@@ -144,8 +146,15 @@ class ByteBpe:
             for parts in split
         ]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids; a null list gives an empty one."""
+        tokens = self.token_bytes.take(ids.flatten())
+        if not len(tokens):
+            return [""] * len(ids)
+        _, token_ends, data = tokens.buffers()  # the tokens' bytes in a row are the texts
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        ends = np.frombuffer(token_ends, dtype=np.int64)[ends].tolist()
+        return [str(memoryview(data)[a:b], "utf-8", "replace") for a, b in pairwise(ends)]
 
 
 def _tokenizer(tokenizer_json: str) -> ByteBpe:
@@ -177,7 +186,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = _tokenizer(shared.value).decode
         for ids in batches:
-            yield pa.array([decode(x.as_py() or []) for x in ids], pa.string())
+            yield pa.array(decode(ids), pa.string())
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
