@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -125,7 +125,7 @@ def _sign(docs: DataFrame, n: int, percent: int) -> DataFrame:
     )
 
 
-def _only_hashed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+def only_hashed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """``rows`` without most of those whose ``column``, a hash, is not in ``wanted``: a join's input made smaller.
 
     The hashes in ``wanted`` set bits in a map of fixed size, which the driver gathers in
@@ -168,9 +168,9 @@ def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: Data
     ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = sets.join(ids, "set_id").select("set_id", "found_in.*").checkpoint(eager=True)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    texts = _only_hashed(texts, "text_hash", wanted).alias("t").join(
+    texts = only_hashed(texts, "text_hash", wanted).alias("t").join(
         wanted.hint("merge").alias("w"),
-        F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash")),
+        _same_row("t", "w"),
     )
     texts = texts.select("set_id", "text")
 
@@ -189,24 +189,30 @@ def _confirm(docs: DataFrame, sets: DataFrame, n: int, percent: int, pairs: Data
     return both.where(similar("a_text", "b_text")).select("a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``.
+def _same_row(one: str, other: str) -> Column:
+    return F.col(f"{one}.doc_id").eqNullSafe(F.col(f"{other}.doc_id")) & (
+        F.col(f"{one}.text_hash") == F.col(f"{other}.text_hash")
+    )
 
-    Two documents are linked when their sets' Jaccard similarity is ``percent`` or more;
-    ``component_id`` is the smallest ``doc_id`` that a document reaches through links, itself
-    included. Texts without words, and null ones, have an empty set and no links. Equal sets are
-    linked however often they occur. Rows that share a ``doc_id`` are documents of their own.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+
+def near_groups(docs: DataFrame, n: int, percent: int, among: DataFrame | None = None) -> DataFrame:
+    """One row per document: ``doc_id, text_hash, n_shingles`` and ``first``, which names its group.
+
+    ``first`` has the ``doc_id`` and ``text_hash`` of the group's document with the smallest id
+    (nulls last, then by ``text_hash``); it is null for texts without words. With ``among``
+    (``doc_id, text_hash``), only the documents listed there are compared and returned.
     """
     checkpoint_root(docs.sparkSession)
-    signed = _sign(docs, n, percent).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    signed = _sign(docs, n, percent)
+    if among is not None:
+        signed = signed.alias("d").join(among.hint("merge").alias("w"), _same_row("d", "w"), "left_semi")
+    signed = signed.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     sets = (
         signed.where("n > 0")
         .groupBy("set_key")
         .agg(
             F.min("_row").alias("set_id"),
-            F.min("doc_id").alias("doc_id"),
-            F.min(F.struct("doc_id", "text_hash")).alias("found_in"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("found_in"),
             *[F.first(c).alias(c) for c in ("n", "ranges")],
         )
         .checkpoint(eager=True)
@@ -216,24 +222,38 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         sets.select("set_id").hint("merge"), "set_id", "left_semi"
     )
     groups = group_similar(looked_up, percent, lambda pairs: _confirm(docs, sets, n, percent, pairs))
-    named = sets.select("set_key", "set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = sets.select("set_key", "set_id", "found_in").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id")).checkpoint(eager=True)
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_set = named.join(least, "component").select("set_key", "component_id")
+    least = named.groupBy("component").agg(F.min("found_in").alias("first"))
+    of_set = named.join(least, "component").select("set_key", "first")
     return (
-        signed.select("doc_id", "set_key", F.col("n").cast("long").alias("n_shingles"))
+        signed.select("doc_id", "text_hash", "set_key", F.col("n").cast("long").alias("n_shingles"))
         .join(of_set, "set_key", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        .select("doc_id", "text_hash", "n_shingles", "first")
     )
 
 
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``.
+
+    Two documents are linked when their sets' Jaccard similarity is ``percent`` or more;
+    ``component_id`` is the smallest ``doc_id`` that a document reaches through links, itself
+    included. Texts without words, and null ones, have an empty set and no links. Equal sets are
+    linked however often they occur. Rows that share a ``doc_id`` are documents of their own.
+    Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    return near_groups(docs, n, percent).select("doc_id", "n_shingles", component.alias("component_id"))
+
+
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest ``doc_id``.
+    """``docs`` with one document of each component: the one with the smallest ``doc_id``, nulls last.
 
-    Documents without an id are all kept, unless linked to one that has an id.
+    Documents are told apart by id and text, so those that share an id, or have none, stay or
+    go each by its own links. Rows with the same id and text stay or go together. Texts
+    without words all stay.
     """
-    found = near_duplicates(docs, n, percent)
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.alias("d").join(
-        dropped.hint("merge").alias("x"), F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")), "left_anti"
-    )
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    dropped = near_groups(docs, n, percent).where((F.col("n_shingles") > 0) & ~stays).select("doc_id", "text_hash").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")) & (F.xxhash64("d.text") == F.col("x.text_hash"))
+    return docs.alias("d").join(dropped.hint("merge").alias("x"), same, "left_anti")
