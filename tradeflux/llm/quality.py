@@ -5,9 +5,9 @@ same host. Lines are normalised and hashed, the distinct documents of each are c
 per host, lines above the limit are removed, and a document is rejected when little of
 it is left.
 
-Copies of one document are not boilerplate, however many there are. So documents are
-told apart by a sketch of their text that nearly equal texts mostly share, and a line
-counts only if its documents are mostly different ones.
+Copies of one document are not boilerplate, however many there are. So a group of exact
+or near copies counts as one document. Near copies are looked for only among the
+documents with a line that is above the limit when all different texts are counted.
 """
 
 from __future__ import annotations
@@ -21,20 +21,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tradeflux.llm.ngram_join import near_groups, only_hashed
 from tradeflux.llm.worker_state import keep_nothing
 from tradeflux.session import checkpoint_root
 
 WINDOW = 8
-SKETCH_WORDS = 3
+#: Near copies share this percentage of their runs of so many words. Pages that are nine tenths boilerplate share less.
+COPY_WORDS = 3
+COPY_PERCENT = 90
 _SYMBOLS = b"#*$%&|<>"
 _WHITE = b" \t\n\v\f\r"
 _PROFILE = [
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
-    ("n_repeat_words", pa.int64()), ("sketch", pa.int64()),
+    ("n_repeat_words", pa.int64()),
     ("lines", pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int64())]))),
 ]
 PROFILE_TYPE = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, sketch long, "
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "lines array<struct<hash: long, words: long>>"
 )
 
@@ -69,15 +72,6 @@ def profile(text: bytes) -> tuple:
     numbers: dict[bytes, int] = {}
     ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.int64)
     joined = b"".join(words)
-    sketch = 0
-    if words:
-        hashes = np.array([xxhash.xxh64_intdigest(w.lower()) for w in numbers], dtype=np.uint64)[ids]
-        n = max(1, len(words) - SKETCH_WORDS + 1)
-        mixed = np.zeros(n, dtype=np.uint64)
-        for i in range(min(SKETCH_WORDS, len(words))):
-            mixed = (mixed ^ hashes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(32)
-        sketch = int(mixed.min()) - 2**63
     seen: set[bytes] = set()
     lines: dict[int, int] = {}
     repeated = 0
@@ -93,7 +87,6 @@ def profile(text: bytes) -> tuple:
         len(text) - len(text.translate(None, _SYMBOLS)),
         repeated,
         repeated_words(ids),
-        sketch,
         [{"hash": k, "words": v} for k, v in lines.items()],
     )
 
@@ -118,24 +111,34 @@ def _host(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def frequent_lines(lines: DataFrame, max_documents: int, variety: float) -> DataFrame:
-    """``host, hash`` of the lines found in more than ``max_documents`` distinct documents of the host.
+def frequent_lines(docs: DataFrame, lines: DataFrame, max_documents: int) -> DataFrame:
+    """``host, hash`` of the lines found in more than ``max_documents`` different documents of the host.
 
-    ``lines`` has a row for each document and distinct line: ``host, hash, sketch``. At
-    least the share ``variety`` of a line's documents must differ in their sketch.
+    ``lines`` has a row for each of ``docs`` and distinct line: ``doc_id, text_hash, host,
+    hash``. Exact copies and groups of linked near copies count as one document.
     """
+    often = (
+        lines.select("host", "hash", "text_hash").distinct().groupBy("host", "hash").count()
+        .where(F.col("count") > max_documents).select("host", "hash")
+    )
+    found = (
+        lines.join(often, ["host", "hash"]).groupBy("host", "hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+        .checkpoint(eager=True)
+    )
+    if found.isEmpty():
+        return found.select("host", "hash")
+    # Of equal texts, one is compared.
+    wanted = found.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id")).checkpoint(eager=True)
+    texts = only_hashed(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), "text_hash", wanted)
+    copies = near_groups(texts, COPY_WORDS, COPY_PERCENT, wanted).select("text_hash", F.col("first.text_hash").alias("copies_of"))
     return (
-        lines.groupBy("host", "hash", "sketch")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("host", "hash")
-        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"))
-        .where((F.col("distinct") > max_documents) & (F.col("distinct") >= variety * F.col("n")))
-        .select("host", "hash")
+        found.join(copies.distinct(), "text_hash").select("host", "hash", "copies_of").distinct()
+        .groupBy("host", "hash").count().where(F.col("count") > max_documents).select("host", "hash")
     )
 
 
 def judge(
-    docs: DataFrame, host: str = "source", max_documents: int = 50, variety: float = 0.3, least_left: float = 0.2,
+    docs: DataFrame, host: str = "source", max_documents: int = 50, least_left: float = 0.2,
     least_words: int = 20, most_repeated: int = 30,
 ) -> DataFrame:
     """One row per document: ``doc_id``, counts, ``removed_words``, ``base_failed`` and ``kept``.
@@ -146,7 +149,7 @@ def judge(
     the limit are removed (see ``frequent_lines``).
 
     A null text is empty and fails; documents with a null ``host`` form a host of their
-    own; each repeated row is judged and counted as a document.
+    own; each repeated row is judged.
     """
     checkpoint_root(docs.sparkSession)
     rows = (
@@ -155,8 +158,8 @@ def judge(
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)  # fixes the row numbers; no texts
     )
-    lines = rows.select("_row", "host", "sketch", F.inline("lines"))
-    frequent = frequent_lines(lines, max_documents, variety)
+    lines = rows.select("_row", "doc_id", "text_hash", "host", F.inline("lines"))
+    frequent = frequent_lines(docs, lines, max_documents)
     removed = lines.join(frequent, ["host", "hash"]).groupBy("_row").agg(F.sum("words").alias("removed_words"))
     base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
@@ -165,7 +168,7 @@ def judge(
         .fillna(0, ["removed_words"])
         .withColumn("base_failed", base)
         .withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words")))
-        .drop("_row", "sketch", "lines")
+        .drop("_row", "lines")
     )
 
 
@@ -184,14 +187,15 @@ def keep_good(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     return docs.alias("d").join(rejected.hint("merge").alias("r"), same, "left_anti")
 
 
-def remove_lines(docs: DataFrame, host: str = "source", max_documents: int = 50, variety: float = 0.3) -> DataFrame:
+def remove_lines(docs: DataFrame, host: str = "source", max_documents: int = 50) -> DataFrame:
     """``docs`` with the lines above the limit cut out of ``text``; other columns stay as they are."""
     checkpoint_root(docs.sparkSession)
     rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    lines = rows.select("_row", _host(host).alias("host"), _profile_column(F.col("text")).alias("_p")).select(
-        "_row", "host", "_p.sketch", F.inline("_p.lines")
-    )
-    found = lines.join(frequent_lines(lines, max_documents, variety), ["host", "hash"])
+    lines = rows.select(
+        "_row", F.xxhash64("text").alias("text_hash"), _host(host).alias("host"), _profile_column(F.col("text")).alias("_p")
+    ).select("_row", F.col("_row").alias("doc_id"), "text_hash", "host", F.inline("_p.lines"))
+    numbered = rows.select(F.col("_row").alias("doc_id"), "text")
+    found = lines.join(frequent_lines(numbered, lines, max_documents), ["host", "hash"])
     # At most a document's own lines.
     per_row = found.groupBy("_row").agg(F.collect_list("hash").alias("_cut"))
 
