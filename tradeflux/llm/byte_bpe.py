@@ -34,7 +34,7 @@ ID_TYPE = np.dtype("<i4")
 _END = -1
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a vocabulary file: printable ones for themselves, then from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -47,10 +47,10 @@ class ByteBpe:
     def __init__(self, tokenizer_json: str, max_words: int = 300_000):
         spec = json.loads(tokenizer_json)
         vocab = spec["model"]["vocab"]
-        self.byte_ids = [vocab[letter] for _, letter in sorted(_byte_letters().items())]
+        self.byte_ids = [vocab[letter] for _, letter in sorted(byte_letters().items())]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
-        to_byte = {letter: byte for byte, letter in _byte_letters().items()}
+        to_byte = {letter: byte for byte, letter in byte_letters().items()}
         token_bytes = {i: bytes(map(to_byte.__getitem__, token)) for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         token_bytes |= {i: token.encode() for token, i in self.special.items()}

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflux.llm import (
+    alignment,
     byte_bpe,
     exact_dedup,
     line_dedup,
@@ -119,3 +120,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that nearly repeats an earlier one of the corpus, with the line that stays."""
     return line_dedup.later_copies(documents(spark, folder)).drop("text_hash")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual the matches are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_documents(documents(spark, folder), *files)
