@@ -14,6 +14,7 @@ from tradeflux.llm import (
     alignment,
     byte_bpe,
     exact_dedup,
+    html_text,
     line_dedup,
     ngram_join,
     packing,
@@ -126,3 +127,9 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how usual the matches are."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return alignment.align_documents(documents(spark, folder), *files)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    texts = html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
