@@ -18,6 +18,7 @@ from tradeflux.llm import (
     line_dedup,
     ngram_join,
     packing,
+    phrases,
     quality,
     sharding,
     token_store,
@@ -133,3 +134,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, and its length."""
     texts = html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return phrases.collocations(documents(spark, folder))
