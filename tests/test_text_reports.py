@@ -189,3 +189,33 @@ def test_compaction_from_the_command_line(spark, scratch):
     )
     assert result.returncode == 0, result.stderr[-2000:]
     assert _bytes(f"{scratch}/dst") == b"a\nb\n--\nc\nd\n--\n"
+
+
+@pytest.mark.parametrize("num_files", [1, 3])
+def test_separators_follow_their_own_file_whatever_its_name(spark, scratch, num_files):
+    names = ["a b.txt", "a%20b.txt", "a+b.txt", "c[1].txt", "d{x,y}.txt", "e*.txt", "empty file", "z\\1", "Ünï çode.txt", "東京.txt"]
+    os.makedirs(f"{scratch}/src/nested")
+    for name in [*names, "_SUCCESS", ".hidden", "nested/x"]:
+        with open(f"{scratch}/src/{name}", "w", encoding="utf-8") as out:
+            out.write("" if name == "empty file" else f"{name} 1\r\n\n{name} 3")
+    expected = []
+    for name in sorted(names):
+        expected += [*([] if name == "empty file" else [f"{name} 1\r", "", f"{name} 3"]), "--"]
+    out = compaction.compact_folder(spark, f"{scratch}/src", f"{scratch}/dst", "--", num_files)
+    assert [r["line"] for r in out.orderBy("line_no").collect()] == expected
+
+
+def test_a_file_of_several_splits_stays_in_order(spark, scratch):
+    os.makedirs(f"{scratch}/src")
+    lines = [f"{i} {'x' * (i % 50)}" for i in range(20_000)]
+    with open(f"{scratch}/src/part-0", "w", encoding="utf-8") as out:
+        out.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        compaction.write_compacted_folder(spark, f"{scratch}/src", f"{scratch}/dst")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    [written] = [n for n in os.listdir(f"{scratch}/dst") if n.startswith("part-")]
+    with open(f"{scratch}/dst/{written}", encoding="utf-8") as file:
+        assert file.read().splitlines() == lines

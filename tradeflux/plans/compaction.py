@@ -21,6 +21,8 @@ from rows sorted on those keys, however the input was split.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from tradeflux.session import checkpoint_root
 from tradeflux.sinks import files, text_reports
 
 DEFAULT_SEPARATOR = "--"
+_GLOB = re.compile(r"[{}\[\]*?\\]")
 
 
 def _included_name(name) -> F.Column:
@@ -149,37 +152,35 @@ def _folder_files(spark: SparkSession, source: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
-def compact_folder(
+def write_compacted_folder(
     spark: SparkSession, source: str, target: str, separator: str | None = None, num_files: int = 1
-) -> DataFrame:
+) -> None:
     """Compact the part files of folder ``source`` into ``num_files`` files in folder ``target``.
 
     One file has one writer, so choose more for large folders. Taken in name order, they
-    hold the same lines as the single file.
-
-    Returns the result read back as ``line_no, line``. The listing of
-    the source folder (file names only) happens on the driver; the lines are
-    read, ordered and written by executors.
+    hold the same lines as the single file. The lines are read once and sorted by file name
+    and place; only the listing of the source folder happens on the driver.
     """
     files.refuse_existing(spark, target)
     names = _folder_files(spark, source)
     base = source.rstrip("/")
+    lines = spark.createDataFrame([], "sort_1 string, sort_2 long, sort_3 long, line string")
     if names:
-        lines = text_reports.read_lines(spark, [f"{base}/{n}" for n in names]).select(
-            F.element_at(F.split("file_path", "/"), -1).alias("name"), "line_no", "line"
-        )
-    else:
-        lines = spark.createDataFrame([], "name string, line_no long, line string")
-    ordered = lines
+        # Spark takes brackets, stars and the like in a path for patterns.
+        lines = text_reports.lines_in_order(spark, [_GLOB.sub(r"\\\g<0>", f"{base}/{n}") for n in names])
+        lines = lines.withColumn("sort_1", F.element_at(F.split("sort_1", "/"), -1))
     if separator is not None:
-        # One separator per listed file, empty files included; it sorts after
-        # every line of its file.
-        listed = spark.createDataFrame([(n,) for n in names], "name string")
-        ordered = ordered.unionByName(
-            listed.select("name", F.lit(2**62).cast("long").alias("line_no"), F.lit(separator).alias("line"))
-        )
-    lines_out = ordered.select(F.col("name").alias("sort_1"), F.col("line_no").alias("sort_2"), "line")
-    text_reports.write_lines(lines_out, target, num_files)
+        # One separator per listed file, empty files included; it sorts after every line of its file.
+        after = spark.createDataFrame([(n, 2**62, 0, separator) for n in names], lines.schema)
+        lines = lines.unionByName(after)
+    text_reports.write_lines(lines, target, num_files)
+
+
+def compact_folder(
+    spark: SparkSession, source: str, target: str, separator: str | None = None, num_files: int = 1
+) -> DataFrame:
+    """``write_compacted_folder``, then the result read back as ``line_no, line``."""
+    write_compacted_folder(spark, source, target, separator, num_files)
     return text_reports.read_report(spark, target)
 
 
@@ -205,7 +206,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     checkpoint_root(spark)
-    compact_folder(spark, args.source, args.target, separator=args.separator, num_files=args.num_files)
+    write_compacted_folder(spark, args.source, args.target, separator=args.separator, num_files=args.num_files)
 
 
 if __name__ == "__main__":

@@ -86,6 +86,31 @@ def write_lines(lines: DataFrame, path: str, num_files: int = 1) -> None:
         raise
 
 
+def plain_path(uri: Column) -> Column:
+    """A file's path as the filesystem spells it.
+
+    Spark's ``_metadata.file_path`` is a URI (a space is ``%20``, a ``%`` is
+    ``%25``); decoding it gives the plain path. A ``+`` is kept, not read as a
+    space.
+    """
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def lines_in_order(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines at ``path`` as ``sort_1, sort_2, sort_3, line``, for ``write_lines``.
+
+    The keys are the file's plain path, where the line's split begins in it, and an id that
+    rises within the split. So lines can be put in order from a single scan, without
+    numbering them first. The keys hold within one job only.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        plain_path(F.col("_metadata.file_path")).alias("sort_1"),
+        F.col("_metadata.file_block_start").alias("sort_2"),
+        F.monotonically_increasing_id().alias("sort_3"),
+        F.col("value").alias("line"),
+    )
+
+
 def _numbered(spark: SparkSession, path: str | list[str],
               partition_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """``(lines, splits)``: numbered lines as ``read_lines`` returns them, and
