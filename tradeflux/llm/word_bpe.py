@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 from tradeflux.llm.worker_state import keep
@@ -23,62 +25,71 @@ UNCOMMON = re.compile(r"[^\x00-\x1b\x20-\u012f\u0131-\u02ff\u2000-\u206f]")
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 ID_TYPE = np.dtype("<u4")
+_AT_ONCE = 50
 
 
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, as one bytes value per text."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 150_000):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
         spec = json.loads(tokenizer_json)
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.special = [t["content"].lower() for t in spec["added_tokens"]]
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        ending = spec["model"].get("end_of_word_suffix")
         self.by_word = bool(
-            [s["type"] for s in steps] == _NORMALIZERS and split.get("behavior") == "Removed" and split.get("invert")
+            [s["type"] for s in steps] == _NORMALIZERS and split.get("behavior") == "Removed" and split.get("invert") and ending
         )
-        self.letters_only = self.library
-        if self.by_word:  # words of letters need neither step
-            spec |= {"normalizer": None, "pre_tokenizer": spec["pre_tokenizer"]["pretokenizers"][1]}
-            self.letters_only = Tokenizer.from_str(json.dumps(spec))
-
-    def _splits(self, text: str) -> bool:
-        return self.by_word and not UNCOMMON.search(text) and not any(s in text for s in self.special)
-
-    def _library_ids(self, texts: list[str], library: Tokenizer | None = None) -> list[bytes]:
-        found = (library or self.library).encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
+        if self.by_word:
+            # Words are cut into parts here, so the library need only part them at spaces.
+            self.part = regex.compile(split["pattern"]["Regex"])
+            by_space = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, spec["pre_tokenizer"]["pretokenizers"][1]]}
+            self.parts_only = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": by_space}))
+            vocabulary = spec["model"]["vocab"]
+            self.ends_part = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends_part[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
+
+    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of each part; many are encoded at once and told apart by the tokens that end a word."""
+        texts = [" ".join(parts[i : i + _AT_ONCE]) for i in range(0, len(parts), _AT_ONCE)]
+        for found in self.parts_only.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(found.ids, dtype=ID_TYPE)
+            packed, ends = ids.tobytes(), ((np.flatnonzero(self.ends_part[ids]) + 1) * ID_TYPE.itemsize).tolist()
+            yield from (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))
 
     def _learn(self, words: set[str]) -> None:
-        """Put ``words`` into the cache. A comma or full stop after letters is a word of its own to the tokenizer."""
-        marked = [w for w in words if w[-1] in ",." and w[:-1].isalpha()]
-        new = words.difference(marked)
-        new.update(w[:-1] for w in marked)
-        new.update(",.")
+        """Put ``words`` and their parts into the cache."""
         known = self.words
-        new.difference_update(known)
-        letters = [w for w in new if w.isalpha()]
-        others = list(new.difference(letters))
-        known.update(zip(letters, self._library_ids(letters, self.letters_only), strict=True))
-        known.update(zip(others, self._library_ids(others), strict=True))
-        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in marked])
+        cut = {w: self.part.findall(w) for w in words if not w.isalpha()}
+        parts = list(words.difference(cut).union(*cut.values()).difference(known))
+        known.update(zip(parts, self._encode_parts(parts), strict=True))
+        known.update([(w, b"".join([known[p] for p in inside])) for w, inside in cut.items()])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [unicodedata.normalize("NFC", t).lower().split() if self._splits(t) else None for t in texts]
+        split = [self._split(t) for t in texts]
         used = set().union(*(w for w in split if w is not None))
-        new = used.difference(self.words)
-        if len(self.words) + len(new) > self.max_words:
-            self.words = {w: self.words[w] for w in used.difference(new)}
-        if new:
-            self._learn(new)
+        if len(self.words) > self.max_words:  # only words that return are worth keeping
+            self.words = {w: self.words[w] for w in used.intersection(self.words)}
+        self._learn(used.difference(self.words))
         get = self.words.__getitem__
         return [
-            b"".join(map(get, words)) if words is not None else self._library_ids([text])[0]
-            for text, words in zip(texts, split, strict=True)
+            b"".join(map(get, words)) if words is not None else self._whole(text) for text, words in zip(texts, split, strict=True)
         ]
 
+    def _split(self, text: str) -> list[str] | None:
+        """The words of a text, or null if it must be encoded whole."""
+        if not self.by_word or UNCOMMON.search(text):
+            return None
+        text = unicodedata.normalize("NFC", text).lower()
+        # The library finds special tokens in the original spelling only.
+        return None if any(s in text for s in self.special) else text.split()
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE).tobytes()
+
 
 def encoder(tokenizer_json: str) -> WordEncoder:
     """This process's encoder for a tokenizer file's content; its cache lasts from task to task."""
