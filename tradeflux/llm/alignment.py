@@ -14,9 +14,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -42,23 +43,21 @@ _MAX_WORD_CHARS = 100
 PAIR, TIMES = np.dtype("<i8"), np.dtype("<u4")
 _NONE = b""
 #: The alignment of a text that is not what its tokens spell.
-NO_TOKENS = (0, 0, 0, "", [])
+NO_TOKENS = (0, 0, 0, "", b"")
 
 Group = tuple[int, int, int, int]
 
 
-def common_groups(a_ends: list[int], b_ends: list[int]) -> list[Group]:
+def common_groups(a_at: dict[int, int], b_at: dict[int, int]) -> Iterator[Group]:
     """The groups, as ``(first, end)`` in the one list and in the other.
 
-    ``a_ends`` and ``b_ends`` are rising offsets with the same last value.
+    Each dictionary says for every offset where a token ends how many tokens end up to there.
     """
-    a_at = {end: i for i, end in enumerate(a_ends, 1)}
-    b_at = {end: i for i, end in enumerate(b_ends, 1)}
-    groups, a, b = [], 0, 0
+    a = b = 0
     for end in sorted(a_at.keys() & b_at.keys()):
-        groups.append((a, a_at[end], b, b_at[end]))
-        a, b = a_at[end], b_at[end]
-    return groups
+        a_end, b_end = a_at[end], b_at[end]
+        yield a, a_end, b, b_end
+        a, b = a_end, b_end
 
 
 def overlaps(group: Group, a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
@@ -87,6 +86,7 @@ class Aligner:
         self.b_bytes = [
             bytes.fromhex(found[1]) if (found := _BYTE_PIECE.fullmatch(p)) else p.replace(SPACE, " ").encode() for p in pieces
         ]
+        self.a_shown, self.b_shown = {i: str(i) for i in self.a_bytes}, [str(i) for i in range(self.b_size)]
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.known: dict[str, tuple] = {}
 
@@ -99,32 +99,35 @@ class Aligner:
     def align(self, text: str, a: list[int], b: list[int]) -> tuple:
         """``n_a, n_b, n_groups, groups, links`` of ``text``; ``NO_TOKENS`` if the tokens do not spell it.
 
-        ``links`` has one number per link: the id in ``a`` times the size of ``b``'s
+        ``links`` has one 64-bit number per link: the id in ``a`` times the size of ``b``'s
         vocabulary, plus the id in ``b``.
         """
-        spelt = text.encode()
+        spelt, size = text.encode(), self.b_size
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_parts) != spelt or b"".join(b_parts) != spelt:
             return NO_TOKENS
-        if len(a) == len(b) == 1:
-            return 1, 1, 1, f"{a[0]}|{b[0]}", [a[0] * self.b_size + b[0]]
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        groups, links = common_groups(a_ends, b_ends), []
-        for group in groups:
-            links += [a[i] * self.b_size + b[j] for i, j in overlaps(group, a_ends, b_ends)]
-        shown = ";".join([",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m])) for i, j, k, m in groups])
-        return len(a), len(b), len(groups), shown, links
+        a_at = dict(zip(accumulate(map(len, a_parts)), count(1)))
+        b_at = dict(zip(accumulate(map(len, b_parts)), count(1)))
+        a_shown, b_shown, shown, links = self.a_shown, self.b_shown, [], []
+        for i, j, k, m in common_groups(a_at, b_at):
+            some_a, some_b = a[i:j], b[k:m]
+            shown.append(",".join([a_shown[x] for x in some_a]) + "|" + ",".join([b_shown[y] for y in some_b]))
+            if j - i == 1 or m - k == 1:
+                links += [x * size + y for x in some_a for y in some_b]
+            else:
+                links += [a[x] * size + b[y] for x, y in overlaps((i, j, k, m), list(a_at), list(b_at))]
+        return len(a), len(b), len(shown), ";".join(shown), array("q", links).tobytes()
 
     def look_up(self, words: list[str]) -> dict[str, tuple]:
         """``align`` for every different one of ``words``. Words that return are remembered."""
         counts = Counter(words)
         found = {w: self.known[w] for w in counts.keys() & self.known.keys()}
+        if len(self.known) > _MAX_WORDS:
+            self.known = found.copy()
         new = list(counts.keys() - found.keys())
         a_lists = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
         for word, a, b in zip(new, a_lists, self.b.encode(new, num_threads=1), strict=True):
             found[word] = self.align(" " + word, a.ids, b)
-        if len(self.known) > _MAX_WORDS:
-            self.known.clear()
         self.known.update((w, found[w]) for w in new if counts[w] > 1 and len(w) <= _MAX_WORD_CHARS)
         return found
 
@@ -139,7 +142,7 @@ class Aligner:
                 rows.append((0, 0, 0, "", _NONE, _NONE))
                 continue
             n_a, n_b, n_groups, shown, links = zip(*parts, strict=True)
-            pairs, times = np.unique(np.fromiter(chain.from_iterable(links), dtype=PAIR), return_counts=True)
+            pairs, times = np.unique(np.frombuffer(b"".join(links), PAIR), return_counts=True)
             digest = hashlib.sha256(";".join(shown).encode()).hexdigest()
             rows.append((sum(n_a), sum(n_b), sum(n_groups), digest, pairs.tobytes(), times.astype(TIMES).tobytes()))
         return rows
