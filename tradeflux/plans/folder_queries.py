@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflux.operators import approx, float32, quality, reports, reviews
+from tradeflux.operators import approx, float32, levels, prices, quality, reports, reviews
 from tradeflux.plans import archived, compaction, declarations, ingest, jobs
 from tradeflux.session import scratch_folder
 from tradeflux.sinks import text_reports
@@ -313,6 +313,11 @@ def trade_balance_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_trade_balance(spark, tables.table_path(folder, "trade_feed_lines"), target)
 
 
+def comparative_advantage_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    target = scratch_folder(spark, "advantage")
+    return jobs.run_comparative_advantage(spark, tables.table_path(folder, "trade_feed_lines"), target)
+
+
 # --- loading delivered files into tables --------------------------------------
 
 
@@ -401,3 +406,20 @@ def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def float32_faithful_reports(spark: SparkSession, folder: str) -> DataFrame:
     return float32.float32_report_lines(_tx(spark, folder), SAMPLE_COUNTRY, SAMPLE_YEAR, SAMPLE_FLOW)
+
+
+# --- prices, weights and levels -----------------------------------------------
+
+
+def missing_weights_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All declarations written with estimates for missing weights; the estimates are returned."""
+    records = tables.read_trade_records(spark, tables.table_path(folder, "trade_records"))
+    return prices.write_with_weights(spark, records, scratch_folder(spark, "weights"))
+
+
+def trade_price_index_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_index_by_year(tables.read_trade_records(spark, tables.table_path(folder, "trade_records")))
+
+
+def level_breaks_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.level_breaks_by_country(tables.read_trade_records(spark, tables.table_path(folder, "trade_records")))

@@ -42,7 +42,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflux.functions.amounts import whole_mean, whole_number_text
@@ -231,6 +231,37 @@ def run_trade_balance(spark: SparkSession, input_path: str, output_path: str, in
     return sums
 
 
+def run_comparative_advantage(
+    spark: SparkSession, input_path: str, output_path: str, flow: str = "Export", input_format: str = "lines"
+) -> DataFrame:
+    """Write in which chapters each country's exports are specialised, per year; return the unrounded values.
+
+    ``advantage`` is the chapter's share in the country's exports, divided by its share in all
+    countries' exports of that year (Balassa's index); null if a divisor is 0. The report has
+    it with two decimals.
+    """
+    files.refuse_existing(spark, output_path)
+    checkpoint_root(spark)
+    rows = valid_transactions(spark, input_path, input_format).where(F.col("flow") == flow)
+    # One row per year, country and chapter from here on.
+    sums = rows.groupBy("year", "country", "category").agg(F.sum("amount").cast("decimal(28,2)").alias("exports"))
+
+    def within(*keys: str) -> Column:
+        return F.sum("exports").over(Window.partitionBy(*keys)).cast("double")
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(whole != 0, part / whole)
+
+    own = share(F.col("exports").cast("double"), within("year", "country"))
+    common = share(within("year", "category"), within("year"))
+    sums = sums.withColumn("advantage", share(own, common)).checkpoint(eager=True)
+    figure = F.when(F.col("advantage").isNull(), "").otherwise(F.format_string("%.2f", "advantage"))
+    keys = ["year", "country", "category"]
+    line = F.concat_ws("\t", F.col("year").cast("string"), "country", "category", figure)
+    text_reports.write_lines(sums.select(*[F.col(k).alias(f"sort_{i}") for i, k in enumerate(keys)], line.alias("line")), output_path)
+    return sums
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write trade reports from delivered files.")
     parser.add_argument("report", choices=REPORTS + ["all", "trade_balance"])
