@@ -21,6 +21,12 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its filesystem, as Spark lists files: ``file:/x``, ``hdfs://host/x``."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

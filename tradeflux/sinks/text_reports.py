@@ -111,13 +111,13 @@ def lines_in_order(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def _numbered(spark: SparkSession, path: str | list[str],
-              partition_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def _numbered(spark: SparkSession, path: str | list[str], partition_columns: tuple[str, ...] = (),
+              recursive: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(lines, splits)``: numbered lines as ``read_lines`` returns them, and
     the per-split table (``file_path, block_start, first_seq, n, offset``)
     they were numbered from, built once into a checkpoint."""
     # Lines end at LF only, so a carriage return inside a line is kept.
-    reader = spark.read.option("lineSep", "\n")
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", recursive)
     if partition_columns:
         reader = reader.schema(", ".join(["value string"] + [f"{c} string" for c in partition_columns]))
     checkpoint_root(spark)
@@ -148,7 +148,8 @@ def _numbered(spark: SparkSession, path: str | list[str],
     return lines, splits
 
 
-def read_lines(spark: SparkSession, path: str | list[str], partition_columns: tuple[str, ...] = ()) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], partition_columns: tuple[str, ...] = (),
+               recursive: bool = False) -> DataFrame:
     """Lines of the text files under ``path`` as ``file_path, line_no, line``.
 
     ``line_no`` is 1-based within each file. A large file is read in several
@@ -156,9 +157,10 @@ def read_lines(spark: SparkSession, path: str | list[str], partition_columns: tu
     number is the number of lines in earlier splits of its file plus its
     position in its own split. Only one row per split is ever grouped.
     ``partition_columns`` names string partition columns of the folder
-    (``name=value`` sub-folders) to keep alongside.
+    (``name=value`` sub-folders) to keep alongside; ``recursive`` reads all
+    sub-folders, whatever their names.
     """
-    return _numbered(spark, path, partition_columns)[0]
+    return _numbered(spark, path, partition_columns, recursive)[0]
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
