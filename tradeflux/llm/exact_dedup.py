@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tradeflux.llm.columns import packed, unpacked
 from tradeflux.llm.worker_state import keep_nothing
 from tradeflux.session import checkpoint_root
 
@@ -171,11 +172,11 @@ def mark_duplicates(docs: DataFrame, columns: list[str] | None = None, primes: t
 
 def drop_duplicates(docs: DataFrame, primes: tuple[int, ...] = PRIMES) -> DataFrame:
     """The documents that ``mark_duplicates`` keeps, with all their columns."""
-    marked, narrow = _with_classes(docs, primes, [])
+    marked, narrow = _with_classes(packed(docs, "doc_id", "text"), primes, [])
     # An id in the join key deals out even the copies of a very frequent text.
     known = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id")
     keep = narrow.select("_fp", "_exact", known).groupBy("_fp", "_exact").agg(F.max("_id").alias("_id"))
     kept = marked.withColumn("_id", known).alias("d").join(
         keep.hint("merge").alias("k"), _same_class("d", "k") & (F.col("d._id") == F.col("k._id")), "left_semi"
     )
-    return kept.dropDuplicates(["_fp", "_exact", "_id"]).select(*docs.columns)
+    return unpacked(kept.dropDuplicates(["_fp", "_exact", "_id"]), docs, "doc_id", "text")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeflux.llm.columns import quoted
 from tradeflux.llm.prefix_join import group_similar
 from tradeflux.session import checkpoint_root
 
@@ -77,6 +78,7 @@ def later_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     without words always stay; null and empty texts have none. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
     lines = document_lines(docs)
     place = F.struct("doc_id", "text_hash", "line_no")
     keyed = _with_keys(lines)
@@ -127,6 +129,6 @@ def remove_later_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     # At most a document's own lines.
     cut = later_copies(docs, percent).groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("cut"))
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.text_hash"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("cut", i)), "\n")
-    text = F.when(F.col("cut").isNull(), F.col("d.text")).otherwise(left).alias("text")
-    return docs.alias("d").join(cut.alias("c"), same, "left").select(*[text if c == "text" else F.col(f"d.{c}") for c in docs.columns])
+    left = F.array_join(F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("c.cut", i)), "\n")
+    text = F.when(F.col("c.cut").isNull(), F.col("d.text")).otherwise(left).alias("text")
+    return docs.alias("d").join(cut.alias("c"), same, "left").select(*[text if c == "text" else F.col(f"d.{quoted(c)}") for c in docs.columns])

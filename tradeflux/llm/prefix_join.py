@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflux.llm.components import components
@@ -47,17 +47,20 @@ def group_similar(
     """
     checkpoint_root(sets.sparkSession)
     places = sets.select("set_id", F.col("n").cast("int"), F.posexplode("prefix").alias("at", "token"))
-    by_place = Window.partitionBy("token").orderBy("at", "set_id")
-    up_to = by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Partly grouped before the shuffle, and joined back, so that Spark can split the list of a frequent token.
+    first = places.groupBy("token").agg(F.min(F.struct("at", "set_id", "n")).alias("first"), F.count(F.lit(1)).alias("sets"))
     lists = (
-        places.withColumn("other", F.first("set_id").over(up_to))
-        .withColumn("other_n", F.first("n").over(up_to))
-        .withColumn("other_at", F.first("at").over(up_to))
-        .where("other <> set_id")  # also drops the tokens that one set alone has
+        places.join(first.where("sets > 1").select("token", "first"), "token")
+        .where("first.set_id <> set_id")
+        .select(
+            "token", "set_id", "n", "at", F.col("first.set_id").alias("other"), F.col("first.n").alias("other_n"),
+            F.col("first.at").alias("other_at"),
+        )
         .checkpoint(eager=True)
     )
     near = lists.where(_may_match(percent, "n", "at", "other_n", "other_at"))
-    links = confirm(_pairs(near, "set_id", "other")).checkpoint(eager=True)
+    compared = _pairs(near, "set_id", "other").checkpoint(eager=True)
+    links = confirm(compared).checkpoint(eager=True)
     groups = components(links).checkpoint(eager=True)
 
     def with_group(rows: DataFrame, node: str, out: str) -> DataFrame:
@@ -73,7 +76,7 @@ def group_similar(
         & (~F.col("other_apart") | (F.col("set_id") < F.col("other_set_id")))
         & _may_match(percent, "n", "at", "other_n", "other_at")
     )
-    more = confirm(_pairs(still, "set_id", "other_set_id"))
+    more = confirm(_pairs(still, "set_id", "other_set_id").join(compared, ["a", "b"], "left_anti"))
     return components(links.union(more))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tradeflux.llm.columns import packed, unpacked
 from tradeflux.llm.ngram_join import near_groups, only_hashed
 from tradeflux.llm.worker_state import keep_nothing
 from tradeflux.session import checkpoint_root
@@ -190,9 +191,9 @@ def keep_good(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
 def remove_lines(docs: DataFrame, host: str = "source", max_documents: int = 50) -> DataFrame:
     """``docs`` with the lines above the limit cut out of ``text``; other columns stay as they are."""
     checkpoint_root(docs.sparkSession)
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = packed(docs, "text").withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     lines = rows.select(
-        "_row", F.xxhash64("text").alias("text_hash"), _host(host).alias("host"), _profile_column(F.col("text")).alias("_p")
+        "_row", F.xxhash64("text").alias("text_hash"), _host(f"_rest.{host}").alias("host"), _profile_column(F.col("text")).alias("_p")
     ).select("_row", F.col("_row").alias("doc_id"), "text_hash", "host", F.inline("_p.lines"))
     numbered = rows.select(F.col("_row").alias("doc_id"), "text")
     found = lines.join(frequent_lines(numbered, lines, max_documents), ["host", "hash"])
@@ -209,4 +210,4 @@ def remove_lines(docs: DataFrame, host: str = "source", max_documents: int = 50)
                 kept.append("\n".join(x for x in lines if line_hash(x.encode()) not in gone) if lines else text)
             yield pa.array(kept, pa.string())
 
-    return rows.join(per_row, "_row", "left").withColumn("text", without("text", "_cut")).select(*docs.columns)
+    return unpacked(rows.join(per_row, "_row", "left").withColumn("text", without("text", "_cut")), docs, "text")

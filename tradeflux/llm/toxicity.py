@@ -134,13 +134,17 @@ class ToxicityModel:
     base_rate: float
 
     def score(self, docs: DataFrame, out: str = "score") -> DataFrame:
-        """``docs`` with the probability, 0 to 1, that each text is toxic; null and empty texts get one too."""
+        """``docs`` with the probability, 0 to 1, that each text is toxic; null and empty texts get one too.
+
+        A column of ``docs`` that is named like ``out`` is replaced.
+        """
         if self.trees is None:
             return docs.withColumn(out, F.lit(self.base_rate))
         # The document's columns stay in a struct, clear of the names that the models add.
         rows = docs.select(F.struct("*").alias("_doc"), _features(F.col("text"), self.lexicon))
         rows = self.calibration.transform(_margin(self.trees, rows))
-        return rows.select("_doc.*", F.least(F.greatest(F.col("_score"), F.lit(0.0)), F.lit(1.0)).alias(out))
+        score = F.least(F.greatest(F.col("_score"), F.lit(0.0)), F.lit(1.0))
+        return rows.withColumn("_doc", F.col("_doc").withField(f"`{out}`", score)).select("_doc.*")
 
 
 def _margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
