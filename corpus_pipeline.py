@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflux.llm import exact_dedup, ngram_join, packing, quality, queries, toxicity
+from tradeflux.llm.columns import unused_name
 from tradeflux.session import scratch_folder
 
 
@@ -19,7 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score under 0.7, by a model learned from the labelled ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return model.score(docs, "_toxicity").where(F.col("_toxicity") < queries.TOXIC_FROM).drop("_toxicity")
+    score = unused_name(docs, "toxicity")
+    return model.score(docs, score).where(F.col(score) < queries.TOXIC_FROM).drop(score)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of the remaining documents, with its place in the training sequences."""
-    return queries.describe_sequences(packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json")))
+    """Every piece of the remaining documents: its token ids, and its place in the training sequences."""
+    sequences = packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"))
+    return sequences.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
