@@ -17,7 +17,7 @@ from tradeflux.sinks import files
 
 COLUMNS = TRADE_RECORDS_SCHEMA.names
 # Versions compare by arrival, then by the other columns in table order; nulls are lowest.
-_VERSION = ["received_at", *[c for c in COLUMNS if c not in ("record_id", "received_at")]]
+VERSION_COLUMNS = ["received_at", *[c for c in COLUMNS if c not in ("record_id", "received_at")]]
 
 
 def merge_months(records: DataFrame, table: str) -> None:
@@ -31,7 +31,7 @@ def merge_months(records: DataFrame, table: str) -> None:
     staging = files.staging_path(target)
     month = F.substring(F.col("received_at").cast("string"), 1, 7)
     merged = records.groupBy("record_id", month.alias("month")).agg(
-        F.max(F.struct(*_VERSION)).alias("version"), F.count(F.lit(1)).alias("n_deliveries")
+        F.max(F.struct(*VERSION_COLUMNS)).alias("version"), F.count(F.lit(1)).alias("n_deliveries")
     )
     try:
         merged.hint("rebalance", "month").write.partitionBy("month").parquet(staging)
@@ -59,5 +59,5 @@ def current_declarations(spark: SparkSession, table: str) -> DataFrame:
 CURRENT_DECLARATIONS_SQL = f"""
 SELECT {", ".join(COLUMNS)}, count(*) OVER (PARTITION BY record_id) AS n_deliveries FROM trade_records
 QUALIFY row_number() OVER (
-    PARTITION BY record_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _VERSION)}) = 1
+    PARTITION BY record_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in VERSION_COLUMNS)}) = 1
 """

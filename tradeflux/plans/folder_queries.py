@@ -22,6 +22,7 @@ from tradeflux.session import scratch_folder
 from tradeflux.sinks import text_reports
 from tradeflux.sources import archives, feed, tables
 from tradeflux.streaming import aggregates as stream_aggregates
+from tradeflux.streaming import corrections
 from tradeflux.streaming import feed as stream_feed
 
 SAMPLE_COUNTRY = "Valdoria"
@@ -404,6 +405,11 @@ def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stream_feed.run_ingest(spark, folder, root, file_glob="trade_feed_lines.parquet")
 
 
+def stream_corrected_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_folder(spark, "stream-corrections")
+    return corrections.run_corrected_extremes(spark, folder, root, file_glob="trade_records.parquet")
+
+
 def float32_faithful_reports(spark: SparkSession, folder: str) -> DataFrame:
     return float32.float32_report_lines(_tx(spark, folder), SAMPLE_COUNTRY, SAMPLE_YEAR, SAMPLE_FLOW)
 
