@@ -10,9 +10,10 @@ import zipfile
 
 import pytest
 
-from conftest import scale_folder, sorted_rows
+from conftest import assert_same_rows, scale_folder, sorted_rows
 from plain_feed_reading import parse
 from tradeflux.plans import archived
+from tradeflux.sinks import text_reports
 from tradeflux.sources import archives, tables
 
 HEADER = "country_or_area;year;comm_code;commodity;flow;trade_usd;weight_kg;quantity_name;quantity;category"
@@ -172,3 +173,12 @@ def test_year_report_and_unreadable_list_from_one_pass(spark, scratch, delivered
     bad = sorted((r.archive_id, r.archive_path) for r in archives.unreadable_archives(given).collect())
     assert bad, "some archives cannot be read"
     assert _report_text(f"{scratch}/bad") == "".join(f"{i}\t{p}\n" for i, p in bad)
+
+
+def test_unreadable_archives_are_listed_in_the_same_pass(spark, scratch):
+    table = tables.read_archives(spark, tables.table_path(scale_folder("sf0.01"), "trade_archives"))
+    found = archived.archived_transactions(table, unreadable_target=f"{scratch}/bad")
+    assert_same_rows(found, archived.archived_transactions(table).collect())
+    listed = [r["line"] for r in text_reports.read_report(spark, f"{scratch}/bad").orderBy("line_no").collect()]
+    expected = archives.unreadable_archives(table).orderBy("archive_id").collect()
+    assert listed == [f"{r['archive_id']}\t{r['archive_path']}" for r in expected] != []

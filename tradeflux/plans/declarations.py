@@ -41,6 +41,21 @@ def merge_months(records: DataFrame, table: str) -> None:
         raise
 
 
+def merge_month_by_month(records: DataFrame, table: str) -> None:
+    """Merge each calendar month of ``records`` on its own, in order, as a monthly job would.
+
+    Each merge reads its month only, by a range of ``received_at`` that reaches the scan.
+    """
+    first = F.date_trunc("month", "received_at").cast("date")
+    months = [r[0] for r in records.select(first).distinct().collect()]  # one row per month
+    if None in months:
+        merge_months(records.where("received_at IS NULL"), table)
+    for month in sorted(m for m in months if m):
+        start = F.lit(month).cast(records.schema["received_at"].dataType)
+        end = F.add_months(F.lit(month), 1).cast(records.schema["received_at"].dataType)
+        merge_months(records.where((F.col("received_at") >= start) & (F.col("received_at") < end)), table)
+
+
 def current_declarations(spark: SparkSession, table: str) -> DataFrame:
     """One row per ``record_id``: the columns of its latest version, unchanged, and ``n_deliveries``."""
     newest = {}

@@ -169,7 +169,7 @@ def late_arrivals_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_declarations_job(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_folder(spark, "declarations")
-    declarations.merge_months(_records(spark, folder), table)
+    declarations.merge_month_by_month(_records(spark, folder), table)
     return declarations.current_declarations(spark, table)
 
 
@@ -360,7 +360,8 @@ def corrupt_archive_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return archived.archived_transactions(_archives(spark, folder))
+    unreadable = f"{scratch_folder(spark, 'archived')}/unreadable"
+    return archived.archived_transactions(_archives(spark, folder), unreadable_target=unreadable)
 
 
 def archived_feed_reports(spark: SparkSession, folder: str) -> DataFrame:
