@@ -35,6 +35,8 @@ _MOST_WAITING = 6_000_000
 #: Two to this power is the number of bits in the largest map of candidates, 32 MB.
 MAX_MAP_BITS = 28
 _BUCKET_CHARS = 2_000_000
+#: A language's phrases are ranked in so many shares, then the best of them in fewer, and at last all together.
+SHARES = (256, 8, 1)
 
 
 class Words:
@@ -254,9 +256,11 @@ def collocations(
     kept = scored.join(around, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (100 * F.col("around") < inside_percent * F.col("a"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # Most phrases may be of one language, so each is ranked among shares of them first.
+    for shares in SHARES:
+        order = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(shares))).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = runs.where("phrase = ''").select("lang", F.col("n"))  # one row per language
-    return best.join(totals, "lang").select(
+    return kept.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
