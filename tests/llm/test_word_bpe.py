@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tradeflux.llm import packing
 from tradeflux.llm.word_bpe import ID_TYPE, WordEncoder
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -32,3 +33,13 @@ def test_ids_are_those_of_the_library(max_words):
     encoder = WordEncoder(text, max_words)
     assert encoder.by_word
     assert [ids for i in range(0, len(texts), 500) for ids in encoder.encode(texts[i : i + 500])] == expected
+
+
+def test_sequences_of_one_length_share_a_folder(spark, scratch):
+    docs = spark.createDataFrame([(i, "word " * i) for i in range(1, 40)], "doc_id long, text string")
+    sequences = packing.pack(docs, f"{TOKENIZERS}/word_bpe_49k.json", longest=16)
+    packing.write_buckets(sequences, f"{scratch}/out")
+    written = spark.read.parquet(f"{scratch}/out").collect()
+    assert len(written) == sequences.count()
+    assert {r["bucket"] for r in written} == {0, 1, 2, 3, 4}
+    assert all(r["length"] == 2 ** r["bucket"] == len(r["ids"]) // 4 for r in written)
