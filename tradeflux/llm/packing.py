@@ -48,7 +48,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, longest: int = 2
         encode = encoder(shared.value).encode
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for first, some in slices(texts):
+            for first, some in slices(texts, 1_000_000):  # ids take more room than letters
                 rows = []
                 for doc_id, tokens in zip(ids[first : first + len(some)], encode(some), strict=True):
                     tokens, at = tokens + end, 0
