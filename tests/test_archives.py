@@ -8,6 +8,7 @@ import io
 import tarfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from conftest import assert_same_rows, scale_folder, sorted_rows
@@ -182,3 +183,14 @@ def test_unreadable_archives_are_listed_in_the_same_pass(spark, scratch):
     listed = [r["line"] for r in text_reports.read_report(spark, f"{scratch}/bad").orderBy("line_no").collect()]
     expected = archives.unreadable_archives(table).orderBy("archive_id").collect()
     assert listed == [f"{r['archive_id']}\t{r['archive_path']}" for r in expected] != []
+
+
+def test_members_leave_the_reader_in_small_batches():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for i in range(24):
+            archive.writestr(f"{i}.csv", "x" * 1_000_000)
+    batch = pa.RecordBatch.from_pydict({"archive_id": [1, 2], "archive_path": ["a", "b"], "content": [packed.getvalue()] * 2})
+    out = list(archives._entries_fn(("zip",), ("file",), False, False, True)(iter([batch])))
+    assert sum(b.num_rows for b in out) == 48
+    assert max(b.nbytes for b in out) < 6_000_000

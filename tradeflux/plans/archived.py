@@ -28,24 +28,28 @@ _YEAR_COUNT = "year_count"
 _UNREADABLE = "unreadable"
 
 
-def _checked_members(archives: DataFrame, suffix: str) -> DataFrame:
-    """The checked lines of all delivered files, and a line numbered 0 for each archive that can't be read.
+def _members(archives: DataFrame, suffix: str) -> DataFrame:
+    """``file_name, text`` of all delivered files, and a row with a ``status`` for each archive that can't be read.
 
-    That line holds the archive's id and path; it comes from the pass that opens the archives.
+    The status holds the archive's id and path; it comes from the pass that opens the archives.
     """
     entries = arc.archive_entries(archives, with_text=True, with_status=True)
     is_status = F.col("kind") == "archive"
     kept = entries.where(
         (~is_status & F.col("entry_name").endswith(suffix)) | (is_status & F.col("error").isNotNull())
     )
-    members = kept.select(
+    return kept.select(
         F.concat_ws(_KEY_SEPARATOR, "archive_path", F.coalesce(F.col("entry_name"), F.lit(""))).alias("file_name"),
         "text",
         F.when(is_status, F.concat(F.col("archive_id").cast("string"), F.lit("\t"), F.col("archive_path"))).alias(
             "status"
         ),
     )
-    checked = feed.member_lines_checked(members, F.col("status"))
+
+
+def _checked_members(archives: DataFrame, suffix: str) -> DataFrame:
+    """The checked lines of all delivered files, and a line numbered 0 for each archive that can't be read."""
+    checked = feed.member_lines_checked(_members(archives, suffix), F.col("status"))
     return checked.where((F.col("line_no") == 0) | F.col("reason").isNull())
 
 
@@ -55,7 +59,7 @@ def archived_transactions(archives: DataFrame, suffix: str = ".csv", unreadable_
     Columns: ``archive_path, entry_name, line_no, country, year, category,
     flow, amount``; ``line_no`` is 1-based within the member. With
     ``unreadable_target``, the archives that can't be read are listed there as
-    ``archive_id⇥archive_path``. Both come from one pass, whose typed rows are
+    ``archive_id⇥archive_path``. Both come from one pass, whose members are
     kept in the checkpoint folder.
     """
     if unreadable_target is None:
@@ -64,18 +68,16 @@ def archived_transactions(archives: DataFrame, suffix: str = ".csv", unreadable_
             .where(F.col("entry_name").endswith(suffix))
             .select(F.concat_ws(_KEY_SEPARATOR, "archive_path", "entry_name").alias("file_name"), "text")
         )
-        checked = feed.member_lines_checked(members).where(F.col("reason").isNull())
     else:
         files.refuse_existing(archives.sparkSession, unreadable_target)
         checkpoint_root(archives.sparkSession)
-        columns = ["file_name", "line_no", *TRANSACTION_VALUE_COLUMNS]
-        found = _checked_members(archives, suffix)
-        found = found.select(*columns, F.when(F.col("line_no") == 0, F.col("line")).alias("status")).checkpoint(eager=True)
-        unreadable = found.where("line_no = 0").select(
+        found = _members(archives, suffix).checkpoint(eager=True)
+        unreadable = found.where("status IS NOT NULL").select(
             F.split("status", "\t")[0].cast("long").alias("sort_1"), F.col("status").alias("line")
         )
         text_reports.write_lines(unreadable, unreadable_target)
-        checked = found.where("line_no > 0")
+        members = found.where("status IS NULL").select("file_name", "text")
+    checked = feed.member_lines_checked(members).where(F.col("reason").isNull())
     key = F.split(F.col("file_name"), _KEY_SEPARATOR, 2)
     return checked.select(
         key.getItem(0).alias("archive_path"),
