@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tradeflux.llm import packing
-from tradeflux.llm.word_bpe import ID_TYPE, WordEncoder, slices
+from tradeflux.llm.word_bpe import ID_TYPE, WordEncoder, encoder, slices
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
@@ -50,3 +50,13 @@ def test_texts_are_taken_a_slice_at_a_time():
     texts = (taken.append(i) or "word" for i in range(100))
     assert next(slices(texts, 40)) == (0, ["word"] * 10)
     assert len(taken) == 11
+
+
+def test_tasks_encode_without_threads_of_their_own(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "")
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        words = encoder(file.read())
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+    for word in ["end.", "what?!", "it's", "it's,", "'s", "a_b_", "_", "|", "x1.", "été***", "dogs'", "a-b."]:
+        assert words._parts(word) == words.part.findall(word)
